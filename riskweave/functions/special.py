@@ -88,7 +88,11 @@ def norm_ppf(p: Column) -> Column:
 
 
 def lgamma(x: Column) -> Column:
-    """Log-gamma for ``x > 0`` by the Lanczos approximation."""
+    """Log-gamma for ``x > 0``: Lanczos for ``x >= 0.5``, else ``lgamma(x + 1) - ln x``."""
+    return F.when(x < 0.5, _lanczos(x + F.lit(1.0)) - F.log(x)).otherwise(_lanczos(x))
+
+
+def _lanczos(x: Column) -> Column:
     z = x - F.lit(1.0)
     s = F.lit(LANCZOS_COEFFS[0])
     for i, c in enumerate(LANCZOS_COEFFS[1:], start=1):

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import backtest, bootstrap, checks, closes, model, positions, series, stats, tails
+from riskweave.plans import batch, fitted
 from riskweave.plans.params import RunParams
 from riskweave.plans.pipeline import History, Report
-from riskweave.session import materialize
+from riskweave.session import materialize, table_path
 from riskweave.sources import quotes as q
 from riskweave.sources.tables import MarketData
 
@@ -349,3 +350,64 @@ def risk_report_all_portfolios(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("periods"), F.lit(0)).cast("long").alias("periods"),
         F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
     return materialize(out, "portfolio_reports")
+
+
+# Request batches --------------------------------------------------------------
+
+def risk_runs_batch(spark: SparkSession, root: str) -> DataFrame:
+    """One report row per runnable request, written to a results table."""
+    data = MarketData(spark, root)
+    return batch.resume_runs(spark, data, table_path(spark, "run_results"), table_path(spark, "run_quarantine"))
+
+
+def resume_risk_runs(spark: SparkSession, root: str) -> DataFrame:
+    """A batch stopped after two reports, then started again to completion."""
+    data = MarketData(spark, root)
+    results, quarantine = table_path(spark, "run_results"), table_path(spark, "run_quarantine")
+    batch.resume_runs(spark, data, results, quarantine, max_runs=2)
+    return batch.resume_runs(spark, data, results, quarantine)
+
+
+# Distribution fits and fitted scenarios ---------------------------------------
+
+def fit_closed_form_distributions(spark: SparkSession, root: str) -> DataFrame:
+    from riskweave.operators.distributions import closed_form_fits
+
+    return closed_form_fits(_history(spark, root).factor_returns)
+
+
+def fit_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty family fits per factor, failed fits recorded."""
+    return fitted.fits(_history(spark, root)).drop("family_order")
+
+
+def score_distributions(spark: SparkSession, root: str) -> DataFrame:
+    return fitted.scores(_history(spark, root)).drop("family_order")
+
+
+def best_fit_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen fit of each factor (written table)."""
+    return fitted.best(_history(spark, root))
+
+
+def describe_fits(spark: SparkSession, root: str) -> DataFrame:
+    from riskweave.operators.distributions import describe
+
+    return describe(fitted.best(_history(spark, root)))
+
+
+def fitted_density_curve(spark: SparkSession, root: str) -> DataFrame:
+    return fitted.density_curve(_history(spark, root))
+
+
+def fitted_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return fitted.fitted_scenarios(_history(spark, root), DEFAULT.n_trials, DEFAULT.seed)
+
+
+def scenario_pnl_fitted(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, DEFAULT.with_(sampler="fitted")).scenario_pnl
+
+
+def risk_report_fitted(spark: SparkSession, root: str) -> DataFrame:
+    """Report row under best-fit scenarios, written to a results table."""
+    return materialize(_report(spark, root, DEFAULT.with_(sampler="fitted")).report(), "risk_report_fitted")
