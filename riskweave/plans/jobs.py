@@ -411,3 +411,22 @@ def scenario_pnl_fitted(spark: SparkSession, root: str) -> DataFrame:
 def risk_report_fitted(spark: SparkSession, root: str) -> DataFrame:
     """Report row under best-fit scenarios, written to a results table."""
     return materialize(_report(spark, root, DEFAULT.with_(sampler="fitted")).report(), "risk_report_fitted")
+
+
+# Incremental update -------------------------------------------------------------
+
+def incremental_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns table kept by yearly incremental runs over quote arrivals."""
+    import datetime as dt
+
+    from riskweave.streaming.incremental import run_update
+    from riskweave.streaming.panel_store import PanelStore
+
+    quotes = MarketData(spark, root).quotes
+    path = table_path(spark, "incremental")
+    years = [r[0] for r in quotes.select(F.year("received_at").alias("y")).distinct().orderBy("y").collect()
+             if r[0] is not None]
+    for y in years:
+        run_update(spark, quotes, path, DEFAULT, until=dt.datetime(y, 12, 31, 23, 59, 59, 999999))
+    run_update(spark, quotes, path, DEFAULT)
+    return PanelStore(spark, path, DEFAULT).returns()
