@@ -286,13 +286,14 @@ def approx_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
     """VaR and CVaR of a very large scenario table from a quantile sketch.
 
     The sketch's rank error is ``n / accuracy`` (here a tenth of the allowed
-    error); CVaR is the mean of the values at or below the sketched VaR.  Two
-    passes over regenerated scenarios, nothing stored.
+    error); CVaR is the mean of the values at or below the sketched VaR.  The
+    scenarios are generated and revalued once into a P&L table (the hashing
+    is the costly part), then both passes read that table.
     """
     r = _report(spark, root)
     n = LARGE_SCENARIO_COUNT
     sims = r.h.normal_scenarios(n, DEFAULT.seed)
-    pnl = model.revalue(sims, r.exposure_vector, r.h.n_factors)
+    pnl = materialize(model.revalue(sims, r.exposure_vector, r.h.n_factors), "large_scenario_pnl")
     accuracy = int(10 / APPROX_RANK_ERROR)
     var = pnl.agg(F.percentile_approx("pnl", DEFAULT.alpha, accuracy)).first()[0]
     below = pnl.where(F.col("pnl") <= F.lit(var)).agg(F.avg("pnl")).first()[0]
