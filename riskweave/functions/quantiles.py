@@ -13,8 +13,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from riskweave.functions.special import norm_ppf
 
@@ -55,22 +57,31 @@ def _norm_ppf_scalar(p: float) -> float:
 
 
 def with_t_quantile(df: DataFrame, u: str, dof: float, out: str) -> DataFrame:
-    """Add column ``out``: the standard t quantile of column ``u`` with ``dof`` degrees of freedom."""
+    """Add column ``out``: the standard t quantile of column ``u`` with ``dof`` degrees of freedom.
+
+    The starting point (a normal quantile with a Cornish-Fisher term) is a
+    column expression; the Newton steps run vectorised over each Arrow batch,
+    which keeps the plan small however many steps are taken.  The function
+    shipped to the tasks captures only NumPy and numbers.
+    """
+    dof = float(dof)
     c = t_constant(dof)
+    nodes, weights = NODES + 1.0, WEIGHTS.copy()
+    steps, lim, root = NEWTON_STEPS, HALF_PI - 1e-12, math.sqrt(dof)
+
+    @pandas_udf("double")
+    def newton(uu: pd.Series, zz: pd.Series) -> pd.Series:
+        uv = uu.to_numpy(dtype=float, na_value=np.nan)
+        zv = zz.to_numpy(dtype=float, na_value=np.nan)
+        ok = np.isfinite(uv) & np.isfinite(zv)
+        th = np.arctan(np.where(ok, zv, 0.0) / root)
+        for _ in range(steps):
+            half = th / 2
+            integral = half * (np.power(np.cos(np.multiply.outer(half, nodes)), dof - 1) @ weights)
+            g = c * np.power(np.cos(th), dof - 1)
+            th = np.clip(th - (c * integral - (np.where(ok, uv, 0.5) - 0.5)) / g, -lim, lim)
+        return pd.Series(root * np.tan(th)).where(ok, None)
+
     z0 = norm_ppf(F.col(u))
     z0 = z0 + (F.pow(z0, 3) + z0) / F.lit(4 * dof)
-    th = f"_{out}_th"
-    step = df.withColumn(th, F.atan(z0 / F.lit(math.sqrt(dof))))
-    for _ in range(NEWTON_STEPS):
-        t = F.col(th)
-        half = t / 2
-        total = None
-        for x, w in zip(NODES, WEIGHTS):
-            term = F.lit(float(w)) * F.pow(F.cos(half * F.lit(float(x + 1))), F.lit(dof - 1))
-            total = term if total is None else total + term
-        integral = half * total
-        g = F.lit(c) * F.pow(F.cos(t), F.lit(dof - 1))
-        nxt = t - (F.lit(c) * integral - (F.col(u) - F.lit(0.5))) / g
-        step = step.withColumn(th, F.least(F.greatest(nxt, F.lit(-HALF_PI + 1e-12)), F.lit(HALF_PI - 1e-12)))
-    return step.withColumn(out, F.lit(math.sqrt(dof)) * F.tan(F.col(th))).drop(th)
-
+    return df.withColumn(out, newton(F.col(u), z0))
