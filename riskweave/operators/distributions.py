@@ -333,7 +333,9 @@ def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret",
                                      "ll": None, "m": r.m, "sd": r.sd, "n": r.n, "status": "running"}
     key_type = returns.schema[key].dataType.simpleString()
     data = returns.select(F.col(key), F.col(value).alias("_x"))
-    lp_expr = _search_logpdf(tuple(names))
+    # One small projection per family: a single CASE over every family is too
+    # large for generated code and would run interpreted.
+    lp_exprs = {name: _search_logpdf((name,)) for name in names}
     for iteration in range(max_iter):
         cands = []
         for (k, name), st in state.items():
@@ -354,11 +356,16 @@ def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret",
         table = spark.createDataFrame(
             [(c[0], c[1], c[2], c[4], c[5], [float(v) for v in c[6]]) for c in cands],
             f"{key} {key_type}, family string, cand int, loc double, scale double, shapes array<double>")
-        scored = data.join(F.broadcast(table), key).select(
-            key, "family", "cand", "scale",
-            ((F.col("_x") - F.col("loc")) / F.col("scale")).alias("_z"),
-            F.try_element_at(F.col("shapes"), F.lit(1)).alias("s1"), F.try_element_at(F.col("shapes"), F.lit(2)).alias("s2"),
-        ).select(key, "family", "cand", lp_expr.alias("lp"))
+        present = sorted({c[1] for c in cands})
+        scored = None
+        for name in present:
+            part = data.join(F.broadcast(table.where(F.col("family") == F.lit(name))), key).select(
+                key, "family", "cand", "scale",
+                ((F.col("_x") - F.col("loc")) / F.col("scale")).alias("_z"),
+                F.try_element_at(F.col("shapes"), F.lit(1)).alias("s1"),
+                F.try_element_at(F.col("shapes"), F.lit(2)).alias("s2"),
+            ).select(key, "family", "cand", lp_exprs[name].alias("lp"))
+            scored = part if scored is None else scored.unionByName(part)
         sums = scored.groupBy(key, "family", "cand").agg(
             F.sum("lp").alias("ll"), F.count("lp").alias("valid"), F.count(F.lit(1)).alias("rows")).collect()
         lookup = {(c[0], c[1], c[2]): c for c in cands}
