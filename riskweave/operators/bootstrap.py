@@ -60,7 +60,13 @@ def bootstrap_replicates(pnl: DataFrame, replicates, seed, alpha, group: tuple[s
     group = list(group)
     keep = (alpha,) if isinstance(alpha, str) else ()
     weighted = replicate_weights(pnl, replicates, seed, tuple(group), keep)
-    measured = tail_measures(weighted, [*group, "replicate"], "pnl", alpha, weight="w", tiebreak="scenario_id")
+    # Every replicate draws from the same scenario values, so their overall
+    # range (two numbers from one pass over the n scenarios) bounds each
+    # replicate and the expanded rows are read one time fewer.
+    lo, hi = pnl.agg(F.min("pnl"), F.max("pnl")).first()
+    bounds = (lo, hi) if lo is not None else None
+    measured = tail_measures(weighted, [*group, "replicate"], "pnl", alpha, weight="w", tiebreak="scenario_id",
+                             bounds=bounds)
     return measured.select(*group, "replicate", F.col("n").alias("size"), "k", "var", "cvar")
 
 

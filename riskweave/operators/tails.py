@@ -31,11 +31,13 @@ def tail_size(n: Column, alpha: Column) -> Column:
 
 def tail_measures(df: DataFrame, keys: list[str] | tuple[str, ...], value: str, alpha,
                   *, weight: str | None = None, tiebreak: str | None = None,
-                  buckets: int = BUCKETS) -> DataFrame:
+                  buckets: int = BUCKETS, bounds: tuple[float, float] | None = None) -> DataFrame:
     """Per group of ``keys``: ``n``, ``k``, ``var`` and ``cvar`` of ``value``.
 
     ``alpha`` is a number or the name of a column that is constant per group.
-    Groups without rows do not appear.
+    Groups without rows do not appear.  ``bounds`` (lo, hi), when every value
+    is known to lie in it, replaces the per-group minimum and maximum: group
+    sizes then come from the bucket counts, which saves one pass over ``df``.
     """
     keys = list(keys)
     gkeys = keys or ["_g"]
@@ -48,20 +50,33 @@ def tail_measures(df: DataFrame, keys: list[str] | tuple[str, ...], value: str,
         alpha_col.alias("_a"),
     ).where(F.col("_w") > 0)
 
-    stats = base.groupBy(*gkeys).agg(
-        F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.first("_a").alias("_a"))
-    stats = stats.withColumn("k", tail_size(F.col("n"), F.col("_a")))
+    if bounds is None:
+        stats = base.groupBy(*gkeys).agg(
+            F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.first("_a").alias("_a"))
+        lo_c, hi_c = F.col("_lo"), F.col("_hi")
+    else:
+        lo_c, hi_c = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
 
-    width = F.col("_hi") - F.col("_lo")
+    width = hi_c - lo_c
     bucket = F.when(
         width > 0,
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1)),
+        F.least(F.greatest(F.floor((F.col("_v") - lo_c) / width * F.lit(float(buckets))), F.lit(0)),
+                F.lit(buckets - 1)),
     ).otherwise(F.lit(0)).cast("int")
-    placed = base.drop("_a").join(stats.select(*gkeys, "_lo", "_hi"), gkeys) \
-        .select(*gkeys, "_v", "_w", "_t", bucket.alias("_b"))
-
-    counts = placed.groupBy(*gkeys, "_b").agg(
-        F.sum("_w").alias("_c"), F.sum(F.col("_w") * F.col("_v")).alias("_s"))
+    if bounds is None:
+        stats = stats.withColumn("k", tail_size(F.col("n"), F.col("_a")))
+        placed = base.drop("_a").join(stats.select(*gkeys, "_lo", "_hi"), gkeys) \
+            .select(*gkeys, "_v", "_w", "_t", bucket.alias("_b"))
+        counts = placed.groupBy(*gkeys, "_b").agg(
+            F.sum("_w").alias("_c"), F.sum(F.col("_w") * F.col("_v")).alias("_s"))
+    else:
+        placed = base.select(*gkeys, "_v", "_w", "_t", "_a", bucket.alias("_b"))
+        counts = placed.groupBy(*gkeys, "_b").agg(
+            F.sum("_w").alias("_c"), F.sum(F.col("_w") * F.col("_v")).alias("_s"), F.first("_a").alias("_a"))
+        stats = counts.groupBy(*gkeys).agg(F.sum("_c").alias("n"), F.first("_a").alias("_a"))
+        stats = stats.withColumn("k", tail_size(F.col("n"), F.col("_a")))
+        counts = counts.drop("_a")
+        placed = placed.drop("_a")
     below = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(
         *gkeys, "_b", "_c",

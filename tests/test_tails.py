@@ -59,3 +59,24 @@ def test_weights_equal_expanded_rows(spark):
     n, k, var, cvar = brute(expanded, 0.05)
     assert (r.n, r.k, r.var) == (n, k, var)
     assert r.cvar == pytest.approx(cvar, rel=1e-12)
+
+
+@pytest.mark.parametrize("bounds", [None, (-4.0, 4.0), (-40.0, 9.0)])
+def test_known_bounds_match_per_group_range(spark, bounds):
+    rng = random.Random(11)
+    rows = []
+    for g in range(4):
+        for i in range(rng.choice([1, 30, 500])):
+            # rounded values give ties across and inside buckets
+            rows.append((g, i, round(max(min(rng.gauss(0, 1), 3.9), -3.9), 2), rng.choice([0, 1, 1, 2])))
+    df = spark.createDataFrame(rows, "g int, id long, v double, w long")
+    got = {r.g: (r.n, r.k, r.var, r.cvar)
+           for r in tail_measures(df, ["g"], "v", 0.05, weight="w", tiebreak="id", bounds=bounds).collect()}
+    for g in {r[0] for r in rows}:
+        expanded = [v for gg, _, v, w in rows if gg == g for _ in range(w)]
+        if not expanded:
+            assert g not in got
+            continue
+        n, k, var, cvar = brute(expanded, 0.05)
+        assert got[g][:3] == (n, k, var)
+        assert got[g][3] == pytest.approx(cvar, rel=1e-12, abs=1e-12)
