@@ -68,6 +68,8 @@ FAMILIES = (
 BY_NAME = {f.name: f for f in FAMILIES}
 ORDER = {f.name: i for i, f in enumerate(FAMILIES)}
 CLOSED_FORM = ("norm", "laplace", "expon", "uniform", "halfnorm")
+_ITERATIVE = tuple(f.name for f in FAMILIES if f.kind == "iterative")
+_SEARCH_GROUPS = tuple(_ITERATIVE[i:i + 4] for i in range(0, len(_ITERATIVE), 4))
 
 
 def _pos(z: Column, expr: Column) -> Column:
@@ -333,9 +335,10 @@ def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret",
                                      "ll": None, "m": r.m, "sd": r.sd, "n": r.n, "status": "running"}
     key_type = returns.schema[key].dataType.simpleString()
     data = returns.select(F.col(key), F.col(value).alias("_x"))
-    # One small projection per family: a single CASE over every family is too
-    # large for generated code and would run interpreted.
-    lp_exprs = {name: _search_logpdf((name,)) for name in names}
+    # A few CASE expressions over groups of families: one CASE over every
+    # family is too large for generated code and would run interpreted, while
+    # one branch per family costs a broadcast each per iteration.
+    lp_exprs = {group: _search_logpdf(group) for group in _SEARCH_GROUPS}
     for iteration in range(max_iter):
         cands = []
         for (k, name), st in state.items():
@@ -356,15 +359,18 @@ def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret",
         table = spark.createDataFrame(
             [(c[0], c[1], c[2], c[4], c[5], [float(v) for v in c[6]]) for c in cands],
             f"{key} {key_type}, family string, cand int, loc double, scale double, shapes array<double>")
-        present = sorted({c[1] for c in cands})
+        present = {c[1] for c in cands}
         scored = None
-        for name in present:
-            part = data.join(F.broadcast(table.where(F.col("family") == F.lit(name))), key).select(
+        for group in _SEARCH_GROUPS:
+            names_here = [n for n in group if n in present]
+            if not names_here:
+                continue
+            part = data.join(F.broadcast(table.where(F.col("family").isin(*names_here))), key).select(
                 key, "family", "cand", "scale",
                 ((F.col("_x") - F.col("loc")) / F.col("scale")).alias("_z"),
                 F.try_element_at(F.col("shapes"), F.lit(1)).alias("s1"),
                 F.try_element_at(F.col("shapes"), F.lit(2)).alias("s2"),
-            ).select(key, "family", "cand", lp_exprs[name].alias("lp"))
+            ).select(key, "family", "cand", lp_exprs[group].alias("lp"))
             scored = part if scored is None else scored.unionByName(part)
         sums = scored.groupBy(key, "family", "cand").agg(
             F.sum("lp").alias("ll"), F.count("lp").alias("valid"), F.count(F.lit(1)).alias("rows")).collect()
