@@ -71,7 +71,7 @@ def close_pairs(fps: DataFrame, max_bits: int = 4) -> DataFrame:
     segment; equal values there are candidates, whose whole distance is then
     tested.  Of the values that two segments share only one yields the pair.
     """
-    parts = -(-(max_bits + 1) // (REACH + 1))
+    parts = max(2, -(-(max_bits + 1) // (REACH + 1)))
     cuts = [64 * k // parts for k in range(parts + 1)]
     entries = F.concat(*(_entries(k, low, high) for k, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))))
     table = fps.select("node", "fp", F.explode(entries).alias("e")).select("node", "fp", "e.*")
