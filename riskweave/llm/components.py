@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.session import materialize
@@ -54,27 +52,19 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of nodes that share a bucket and pass an exact test.
+def bucket_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Candidate pairs ``(u, v)`` of nodes that share a bucket, in number linear to the members.
 
-    ``members(bucket, node)`` may list a node in many buckets.  Pairs are
-    tested by ``verify``, which gets candidate pairs ``(u, v)`` and returns
-    those that hold.  Emitting all pairs of a bucket is avoided: first every
-    member is tested against the bucket's least node; a bucket whose members
-    are then in one component needs no further pairs, and only members of
-    different components are compared in the others.  No link that could join
-    two components is lost.
+    ``members(bucket, node)`` may list a node in many buckets.  Each member is
+    paired with the least node of its bucket, and with the two before it when
+    the bucket is sorted by ``sketches(node, sketch)``.  Nodes that are all
+    alike are connected by the first kind; the second connects like nodes in
+    a bucket that others share.
     """
     shared = members.repartition("bucket")
     least = shared.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     shared = materialize(shared.join(least, "bucket").drop("last"), "buckets")
-    stars = verify(shared.where("node <> first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct())
-    stars = materialize(stars, "bucket_links")
-    known = components(stars)
-    placed = shared.join(known, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
-    placed = placed.repartition("bucket")
-    torn = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    torn = materialize(placed.join(torn, "bucket").select("bucket", "node", "part"), "torn_buckets")
-    a, b = (torn.toDF("bucket", x, f"{x}_part") for x in "uv")
-    rest = verify(a.join(b, "bucket").where("u_part < v_part").select("u", "v").distinct())
-    return components(stars.select("u", "v").union(rest.select("u", "v")))
+    sorted_bucket = Window.partitionBy("bucket").orderBy("sketch", "node")
+    others = F.array("first", F.lag("node", 1).over(sorted_bucket), F.lag("node", 2).over(sorted_bucket))
+    pairs = shared.join(sketches, "node").select("node", others.alias("others")).select("node", F.explode("others").alias("other"))
+    return pairs.where("node <> other").select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v")).distinct()
