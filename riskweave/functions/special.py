@@ -71,7 +71,7 @@ def norm_logpdf(x: Column) -> Column:
 
 
 def norm_ppf(p: Column) -> Column:
-    """Standard normal quantile: Acklam's approximation and one Halley step."""
+    """Standard normal quantile: Acklam's approximation, good to about 1e-9."""
     plow = 0.02425
     q = F.sqrt(F.lit(-2.0) * F.log(p))
     low = _horner_high_first(q, ACKLAM_C) / (_horner_high_first(q, ACKLAM_D) * q + F.lit(1.0))
@@ -81,10 +81,7 @@ def norm_ppf(p: Column) -> Column:
     r = qc * qc
     central = _horner_high_first(r, ACKLAM_A) * qc / (_horner_high_first(r, ACKLAM_B) * r + F.lit(1.0))
     x = F.when(p < plow, low).when(p > 1 - plow, high).otherwise(central)
-    e = F.lit(0.5) * erfc(-x / F.lit(SQRT2)) - p
-    u = e * F.lit(math.sqrt(2.0 * math.pi)) * F.exp(x * x / F.lit(2.0))
-    refined = x - u / (F.lit(1.0) + x * u / F.lit(2.0))
-    return F.when((p <= 0) | (p >= 1), F.lit(None).cast("double")).otherwise(refined)
+    return F.when((p <= 0) | (p >= 1), F.lit(None).cast("double")).otherwise(x)
 
 
 def lgamma(x: Column) -> Column:
@@ -103,4 +100,4 @@ def _lanczos(x: Column) -> Column:
 
 def chi2_sf_1dof(x: Column) -> Column:
     """Upper tail of the chi-square distribution with one degree of freedom."""
-    return erfc(F.sqrt(x / F.lit(2.0)))
+    return F.least(erfc(F.sqrt(x / F.lit(2.0))), F.lit(1.0))

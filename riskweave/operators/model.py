@@ -153,6 +153,24 @@ def model_residuals(returns: DataFrame, features: DataFrame, loadings: DataFrame
     )
 
 
+def fit_quality(residuals: DataFrame, n_terms: int, *, key: str = "instrument_id") -> DataFrame:
+    """``n``, ``r_squared`` and ``residual_std`` of every instrument's factor model.
+
+    ``r_squared`` is null for returns without variance, ``residual_std`` when
+    there are no more dates than terms.
+    """
+    left = F.sum(F.col("residual") * F.col("residual"))
+    found = residuals.groupBy(key).agg(
+        F.count("*").alias("n"), left.alias("left"), (F.var_pop("ret") * F.count("*")).alias("total"),
+        (F.min("ret") < F.max("ret")).alias("varies"),
+    )
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("left") / F.nullif(F.col("total"), F.lit(0.0))))
+    return found.select(
+        key, "n", F.when(F.col("varies"), share).alias("r_squared"),
+        F.when(F.col("n") > n_terms, F.sqrt(F.col("left") / F.nullif(F.col("n") - n_terms, F.lit(0)))).alias("residual_std"),
+    )
+
+
 def exposures(holdings: DataFrame, loadings: DataFrame, n_terms: int,
               group: tuple[str, ...] = ()) -> DataFrame:
     """Quantity-weighted sums of loadings per regression term.

@@ -190,3 +190,21 @@ def rescale_series(factor_panel: DataFrame, factor_names: DataFrame) -> DataFram
     return factor_panel.join(scales, "symbol").select(
         "symbol", "date", "value", (F.col("value") * F.col("chart_scale")).alias("scaled"))
 
+
+def staleness(panel: DataFrame, obs: DataFrame, start, end, *, key: str = "instrument_id") -> DataFrame:
+    """How many dates of a filled ``panel`` carry a quote, and the longest run without one.
+
+    ``obs`` holds the valid quotes; weekend rows from ``start`` to ``end``
+    count on the next Monday.
+    """
+    in_range = (F.col("trade_date") >= F.lit(as_date(start))) & (F.col("trade_date") <= F.lit(as_date(end)))
+    quoted = obs.where(in_range).select(key, roll_to_monday(F.col("trade_date")).alias("date")).distinct()
+    days = panel.select(key, "date").join(quoted.withColumn("quoted", F.lit(1)), [key, "date"], "left")
+    run = F.count("quoted").over(Window.partitionBy(key).orderBy("date"))
+    runs = days.withColumn("run", run).groupBy(key, "run").agg(
+        F.count("*").alias("days"), F.count("quoted").alias("quoted"), F.max(F.when(F.col("quoted") == 1, F.col("date"))).alias("last")
+    )
+    return runs.groupBy(key).agg(
+        F.sum("days").alias("business_days"), F.sum("quoted").alias("quoted_days"),
+        F.max(F.col("days") - F.col("quoted")).alias("longest_gap"), F.max("last").alias("last_quoted"),
+    )

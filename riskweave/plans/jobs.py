@@ -58,8 +58,12 @@ def upsert_day_closes(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_factor_quotes(spark: SparkSession, root: str) -> DataFrame:
     d = MarketData(spark, root)
-    symbols = [f["symbol"] for f in q.factor_list(d.factor_names)]
-    return q.scan_factor_quotes(d.factor_quotes, symbols, DEFAULT.start, DEFAULT.end)
+    return q.scan_named_factors(d.factor_quotes, d.factor_names, DEFAULT.start, DEFAULT.end)
+
+
+def unpivot_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Long factor quotes from wide factor sheets."""
+    return q.unpivot_sheets(spark.read.parquet(f"{root.rstrip('/')}/factor_sheets.parquet"))
 
 
 def select_price_field(spark: SparkSession, root: str) -> DataFrame:
@@ -73,8 +77,11 @@ def orphan_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Decision on every request; the rejected ones are also written to a quarantine table."""
     d = MarketData(spark, root)
-    return checks.validate_runs(d.risk_runs, d.positions)
+    decided = materialize(checks.validate_runs(d.risk_runs, d.positions), "run_validation")
+    materialize(decided.where(~F.col("valid")), "rejected_runs")
+    return decided
 
 
 def run_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +212,18 @@ def model_residuals(spark: SparkSession, root: str) -> DataFrame:
     return model.model_residuals(h.returns, h.features, h.loadings, max_dates=h.calendar_days)
 
 
+def factor_model_fit_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well the factor model explains each instrument's returns."""
+    terms = 1 + 3 * MarketData(spark, root).factor_names.count()
+    return model.fit_quality(model_residuals(spark, root), terms)
+
+
+def price_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Quoted and carried-forward days of every instrument in the price panel."""
+    obs = q.observations(MarketData(spark, root).quotes)
+    return series.staleness(price_panel(spark, root), obs, DEFAULT.start, DEFAULT.end)
+
+
 # Holdings and realised P&L --------------------------------------------------
 
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:

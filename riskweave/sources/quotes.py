@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.sources.tables import QUOTES
 
-MAX_FACTORS = 64
+SHEET_FIELDS = {
+    "open": "double", "high": "double", "low": "double", "close": "double", "adj_close": "double", "volume": "bigint",
+}
 
 
 def is_finite(col: str | Column) -> Column:
@@ -57,13 +61,18 @@ def read_quote_files(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Read delivered quote files with the declared schema.
 
     ``fmt="csv"`` reads a folder of CSV files with a header row (one file per
-    instrument, or any other split).  A row that does not fit the schema
-    aborts the load (``FAILFAST``) rather than turning into nulls.
+    instrument, or any other split).  Files that don't fit the schema abort
+    the load rather than turning into nulls: Parquet files when a column is
+    missing or has another type, CSV files at the first value that can't be
+    parsed, also in a column that the caller doesn't use.
     """
     if fmt == "parquet":
+        have, want = dict(spark.read.parquet(path).dtypes), spark.createDataFrame([], QUOTES).dtypes
+        if wrong := [f"{name} {kind}" for name, kind in want if have.get(name) != kind]:
+            raise ValueError(f"{path} lacks the columns {', '.join(wrong)}")
         return spark.read.schema(QUOTES).parquet(path)
     if fmt == "csv":
-        return (
+        rows = (
             spark.read.schema(QUOTES)
             .option("header", True)
             .option("mode", "FAILFAST")
@@ -74,6 +83,8 @@ def read_quote_files(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(path)
         )
+        # True for every row, but it makes the reader parse all columns.
+        return rows.where(F.size(F.array(*(F.col(c).isNull() for c in rows.columns))) == len(rows.columns))
     raise ValueError(f"unknown quote file format: {fmt}")
 
 
@@ -94,19 +105,43 @@ def factor_list(factor_names: DataFrame) -> list[dict]:
     """The model's factors in position order.
 
     The factor set defines the model (3K+1 regression terms, K scenario
-    columns), so it is read once on the driver; its size is checked.
+    columns), so it is read once on the driver.
     """
-    rows = (
-        factor_names.select("symbol", "name", "position", "chart_scale")
-        .orderBy("position")
-        .limit(MAX_FACTORS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_FACTORS:
-        raise ValueError(f"more than {MAX_FACTORS} model factors")
+    rows = factor_names.select("symbol", "name", "position", "chart_scale").orderBy("position").collect()
     return [r.asDict() for r in rows]
 
 
+def scan_named_factors(factor_quotes: DataFrame, factor_names: DataFrame, start, end) -> DataFrame:
+    """Factor quotes of all named factors with ``start <= trade_date < end``, all columns."""
+    in_range = factor_quotes.where(
+        (F.col("trade_date") >= F.lit(start).cast("date")) & (F.col("trade_date") < F.lit(end).cast("date"))
+    )
+    return in_range.join(factor_names.select("symbol"), "symbol", "left_semi")
+
+
+def unpivot_sheets(sheets: DataFrame) -> DataFrame:
+    """Long factor quotes from wide sheets with columns named ``FIELD_SYMBOL``.
+
+    Of a trade date's rows only the one with the largest ``sheet_id`` counts.
+    NaN counts as empty and comes out as null; a symbol without any value on
+    a date has no row for it.  Symbols are taken from the column names.
+    """
+    named = re.compile(f"({'|'.join(sorted(SHEET_FIELDS, key=len, reverse=True))})_(.+)")
+    cells = {m.groups(): c for c in sheets.columns if (m := named.fullmatch(c))}
+    value = lambda field, symbol: (
+        F.when(~F.isnan(F.col(f"last.`{cells[field, symbol]}`").cast("double")), F.col(f"last.`{cells[field, symbol]}`"))
+        if (field, symbol) in cells else F.lit(None)
+    )
+    quotes = [
+        F.struct(F.lit(symbol).alias("symbol"), *(value(f, symbol).cast(kind).alias(f) for f, kind in SHEET_FIELDS.items()))
+        for symbol in sorted({symbol for _, symbol in cells})
+    ]
+    latest = sheets.groupBy("trade_date").agg(F.max_by(F.struct(*(f"`{c}`" for c in cells.values())), "sheet_id").alias("last"))
+    rows = latest.select("trade_date", F.explode(F.array(*quotes)).alias("q"))
+    filled = F.coalesce(*(F.col(f"q.{f}").cast("double") for f in SHEET_FIELDS)).isNotNull()
+    return rows.where(filled).select("q.symbol", "trade_date", *(f"q.{f}" for f in SHEET_FIELDS))
+
+
 def scan_factor_quotes(factor_quotes: DataFrame, symbols: list[str], start, end) -> DataFrame:
     """Factor quotes of ``symbols`` with ``start <= trade_date < end``, all columns.
 
