@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
@@ -32,7 +33,7 @@ def test_csv_matches_parquet_and_rejects_a_bad_value_in_an_unused_column(spark,
     read = q.read_quote_files(spark, f"{tmp_path}/good", "csv")
     assert set(q.observations(read).collect()) == set(q.observations(rows).collect())
     q.write_quote_csv(rows.withColumn("volume", F.lit("many")), f"{tmp_path}/bad")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
         q.observations(q.read_quote_files(spark, f"{tmp_path}/bad", "csv")).collect()
 
 
