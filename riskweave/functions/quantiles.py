@@ -6,6 +6,9 @@ Student's t: with ``z = sqrt(df) tan(theta)`` the CDF is
 rule is accurate, and Newton steps on ``theta`` converge in a few rounds.
 Each step is a separate projection so the expression stays linear in size.
 The same algorithm is provided for driver-side scalars.
+
+Generalised normal: ``|z|^beta`` has a gamma distribution with shape
+``1/beta``, whose distribution function is a series of positive terms.
 """
 
 from __future__ import annotations
@@ -85,3 +88,37 @@ def with_t_quantile(df: DataFrame, u: str, dof: float, out: str) -> DataFrame:
     z0 = norm_ppf(F.col(u))
     z0 = z0 + (F.pow(z0, 3) + z0) / F.lit(4 * dof)
     return df.withColumn(out, newton(F.col(u), z0))
+
+
+def with_gennorm_quantile(df: DataFrame, u: str, beta: float, out: str) -> DataFrame:
+    """Add column ``out``: the standard generalised normal quantile of column ``u``.
+
+    Null unless ``0 < u < 1``.  The distribution function is concave right of
+    the centre, so Newton steps from a tabulated point left of the root approach
+    it without overshooting.
+    """
+    shape = 1.0 / float(beta)
+    log_gamma = math.lgamma(shape)
+
+    def inside(y: np.ndarray) -> np.ndarray:
+        """Probability of ``|z|^beta <= y``."""
+        term = np.full(len(y), 1.0 / shape)
+        total = term.copy()
+        for n in range(1, 200):
+            term = term * y / (shape + n)
+            total += term
+        return np.power(y, shape) * np.exp(-y - log_gamma) * total
+
+    @pandas_udf("double")
+    def quantile(uu: pd.Series) -> pd.Series:
+        uv = uu.to_numpy(dtype=float, na_value=np.nan)
+        ok = (uv > 0) & (uv < 1)
+        share = np.where(ok, np.abs(2 * uv - 1), 0.0)
+        table = np.linspace(0.0, 45.0, 4097)
+        y = table[np.searchsorted(inside(table), share, side="right").clip(1, len(table)) - 1]
+        for _ in range(5):
+            z = np.power(y, shape) + (share - inside(y)) * shape * np.exp(y + log_gamma)
+            y = np.power(z.clip(0), 1 / shape).clip(0, 45)
+        return pd.Series(np.sign(uv - 0.5) * np.power(y, shape)).where(ok, None)
+
+    return df.withColumn(out, quantile(F.col(u)))

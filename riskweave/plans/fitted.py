@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.hashing import hashed_uniform
-from riskweave.functions.quantiles import with_t_quantile
+from riskweave.functions.quantiles import with_gennorm_quantile, with_t_quantile
 from riskweave.operators import distributions as D
 from riskweave.operators import stats
 from riskweave.operators.scenarios import scenario_ids
@@ -59,9 +59,10 @@ def with_quantile(df: DataFrame, u: str, fit: dict, out: str) -> DataFrame:
     name = fit["family"]
     shapes = [float(v) for v in (fit["shapes"] or [])]
     loc, scale = float(fit["loc"]), float(fit["scale"])
-    if name == "t":
+    numeric = {"t": with_t_quantile, "gennorm": with_gennorm_quantile}
+    if name in numeric:
         z = f"_{out}_z"
-        return with_t_quantile(df, u, shapes[0], z).withColumn(
+        return numeric[name](df, u, shapes[0], z).withColumn(
             out, F.lit(loc) + F.lit(scale) * F.col(z)).drop(z)
     std = D.std_ppf(name, F.col(u), [F.lit(v) for v in shapes])
     if std is None:

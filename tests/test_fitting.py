@@ -7,6 +7,7 @@ import pytest
 
 from riskweave.functions.quantiles import t_quantile_scalar
 from riskweave.operators import distributions as D
+from riskweave.plans.fitted import with_quantile
 
 
 def loglik(name, x, loc, scale, shapes):
@@ -61,3 +62,21 @@ def test_unbounded_families_fail(spark):
 def test_t_quantile_values():
     assert t_quantile_scalar(0.975, 5) == pytest.approx(2.570582, abs=1e-6)
     assert t_quantile_scalar(0.01, 10) == pytest.approx(-2.763769, abs=1e-6)
+
+
+@pytest.mark.parametrize("beta", [0.5, 1.0, 2.0])
+def test_gennorm_quantile_inverts_its_distribution(spark, beta):
+    upper_tail = {
+        0.5: lambda z: (1 + math.sqrt(z)) * math.exp(-math.sqrt(z)) / 2,
+        1.0: lambda z: math.exp(-z) / 2,
+        2.0: lambda z: math.erfc(z) / 2,
+    }[beta]
+    shares = [1e-9, 0.01, 0.3, 0.4999, 0.5, 0.7, 0.99, 1 - 1e-9]
+    fit = {"family": "gennorm", "shapes": [beta], "loc": 3.0, "scale": 2.0}
+    rows = with_quantile(spark.createDataFrame([(u,) for u in [*shares, 0.0, 1.0, None]], "u double"), "u", fit, "q").collect()
+    for u, q in rows[: len(shares)]:
+        z = (q - 3.0) / 2.0
+        tail = upper_tail(abs(z))
+        assert tail == pytest.approx(min(u, 1 - u), rel=1e-6)
+        assert (z > 0) == (u > 0.5)
+    assert [r.q for r in rows[len(shares) :]] == [None] * 3
