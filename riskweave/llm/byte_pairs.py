@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SEAM = re.compile(r"(?<=[!-~]) (?=[!-~])")
 #: Characters of a leaf, and of the first window on each side of a cut.
 LEAF, WINDOW = 1 << 14, 1 << 6
+#: Documents whose ids a task holds as Python numbers at a time.
+SLICE = 128
 
 
 class BytePairs:
@@ -88,12 +90,18 @@ def byte_pairs(ranks_path: str) -> BytePairs:
     return BytePairs(ranks_path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text; none for a null or empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = byte_pairs(ranks_path)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = pa.array((own.encode(t.as_py()) for t in batch.column(1)), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
 
@@ -105,7 +113,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = byte_pairs(ranks_path)
-        for batch in batches:
+        for batch in _slices(batches):
             decoded = pa.array((own.decode(x.as_py() or []) for x in batch.column(1)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=["doc_id", "ids", "decoded"])
 
