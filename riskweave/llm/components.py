@@ -52,19 +52,23 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def bucket_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def bucket_pairs(members: DataFrame, sketches: DataFrame, length: int, least_equal: int) -> DataFrame:
     """Candidate pairs ``(u, v)`` of nodes that share a bucket, in number linear to the members.
 
-    ``members(bucket, node)`` may list a node in many buckets.  Each member is
-    paired with the least node of its bucket, and with the two before it when
-    the bucket is sorted by ``sketches(node, sketch)``.  Nodes that are all
-    alike are connected by the first kind; the second connects like nodes in
-    a bucket that others share.
+    ``members(bucket, node)`` may list a node in many buckets.  Each bucket is
+    sorted by ``sketches(node, sketch)``, arrays of ``length`` numbers, and each
+    member is paired with the first and with the two before it.  Nodes that are
+    all alike are connected by the first kind; the second connects like nodes
+    in a bucket that others share.  Pairs with fewer than ``least_equal`` equal
+    numbers in their sketches are left out.
     """
     shared = members.repartition("bucket")
-    least = shared.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = materialize(shared.join(least, "bucket").drop("last"), "buckets")
+    several = shared.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = materialize(shared.join(several.select("bucket"), "bucket"), "buckets")
     sorted_bucket = Window.partitionBy("bucket").orderBy("sketch", "node")
-    others = F.array("first", F.lag("node", 1).over(sorted_bucket), F.lag("node", 2).over(sorted_bucket))
-    pairs = shared.join(sketches, "node").select("node", others.alias("others")).select("node", F.explode("others").alias("other"))
-    return pairs.where("node <> other").select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v")).distinct()
+    own = F.struct("node", "sketch")
+    others = F.array(F.first(own).over(sorted_bucket), *(F.lag(own, k).over(sorted_bucket) for k in (1, 2)))
+    pairs = shared.join(sketches, "node").select("node", "sketch", others.alias("others")).select("node", "sketch", F.explode("others").alias("other"))
+    equal = sum((F.col("sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
+    pairs = pairs.where((F.col("node") != F.col("other.node")) & (equal >= least_equal))
+    return pairs.select(F.least("node", "other.node").alias("u"), F.greatest("node", "other.node").alias("v")).distinct()
