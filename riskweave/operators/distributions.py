@@ -8,11 +8,10 @@ Fitting is maximum likelihood:
 
 * closed-form families (norm, laplace, expon, uniform, halfnorm) are one
   grouped aggregation;
-* the others are fitted together by a pattern search in which every
-  iteration is one Spark job: the small table of candidate parameter sets of
-  every (series, family) is broadcast to the returns, each row adds its
-  log-density under every candidate of its series, and the sums pick the
-  best candidate; steps halve when no candidate improves;
+* the others are fitted together by Newton steps, one Spark job each: the
+  small table of candidate parameter sets of every (series, family) is
+  broadcast to the returns, each row adds its log-density under every
+  candidate of its series, and the sums give slope and curvature;
 * families whose likelihood has no finite maximum when the location is free
   (a shape below one puts infinite density on a sample point: dweibull,
   gamma, weibull_min, weibull_max; and the three-parameter lognormal, whose
@@ -26,7 +25,8 @@ import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.special import LOG_SQRT_2PI, lgamma, norm_ppf
@@ -202,7 +202,6 @@ def logpdf(family: Column, x: Column, loc: Column, scale: Column, shapes: Column
 
 
 _SEARCH_EXPR: dict = {}
-_LAST_RUN: dict = {}
 
 
 def _search_logpdf(names: tuple[str, ...]) -> Column:
@@ -294,72 +293,121 @@ def _start(name: str, m: float, sd: float, mn: float, mx: float) -> tuple[float,
     raise ValueError(name)
 
 
-def _decode(name: str, theta: list[float], m: float, sd: float) -> tuple[float, float, list[float]]:
-    loc = m + sd * theta[0]
-    scale = sd * math.exp(theta[1])
+def _decode(name: str, theta: list[float], moments: Row) -> tuple[float, float, list[float]]:
+    """Location, scale and shapes from free numbers; rayleigh's location stays below the minimum."""
+    loc = moments.mn - moments.sd * math.exp(theta[0]) if name == "rayleigh" else moments.m + moments.sd * theta[0]
+    scale = moments.sd * math.exp(theta[1])
     if name == "johnsonsu":
         return loc, scale, [theta[2], math.exp(theta[3])]
     return loc, scale, [math.exp(t) for t in theta[2:]]
 
 
-def _encode(name: str, loc: float, scale: float, shapes: list[float], m: float, sd: float) -> list[float]:
-    th = [(loc - m) / sd, math.log(scale / sd)]
+def _encode(name: str, loc: float, scale: float, shapes: list[float], moments: Row) -> list[float]:
+    first = math.log((moments.mn - loc) / moments.sd) if name == "rayleigh" else (loc - moments.m) / moments.sd
+    th = [first, math.log(scale / moments.sd)]
     if name == "johnsonsu":
         return th + [shapes[0], math.log(shapes[1])]
     return th + [math.log(v) for v in shapes]
 
 
-def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret", *,
-                   max_iter: int = 60, min_step: float = 1e-2) -> DataFrame:
-    """Pattern-search maximum likelihood for the iterative families.
+# Spacing of the points from which slope and curvature are taken, and the least
+# spacing tried where the likelihood has kinks.
+SPACING, LEAST_SPACING = 0.03, 1e-3
+# A fit has converged when a further step would gain less than this share.
+GAIN = 1e-6
 
-    The per-iteration state (current parameters and steps of every series
-    and family) is a few rows per series; the returns never leave the
-    executors.
+
+class _Climb:
+    """Newton search for the greatest likelihood of one series and family.
+
+    Each round asks for the likelihood at a centre and at points around it,
+    which give the slope and curvature there, and so the next centre.
+    """
+
+    def __init__(self, theta: list[float]):
+        self.best, self.best_ll = np.array(theta), -math.inf
+        self.move, self.spacing = np.zeros(len(theta)), SPACING
+        axes = np.eye(len(theta))
+        self.pairs = list(itertools.combinations(range(len(theta)), 2))
+        signs = list(itertools.product((1, -1), repeat=2))
+        self.offsets = np.array([0 * axes[0], *axes, *-axes, *(s * axes[i] + t * axes[j] for i, j in self.pairs for s, t in signs)])
+        self.status = "running"
+
+    def points(self) -> np.ndarray:
+        return self.best + self.move + self.spacing * self.offsets
+
+    def update(self, ll: np.ndarray) -> None:
+        """Takes the likelihoods of ``points()``, minus infinity where there is none."""
+        points, top = self.points(), int(np.argmax(ll))
+        if ll[top] == -math.inf and self.best_ll == -math.inf:
+            self.status = "failed"
+            return
+        least_gain = GAIN * max(abs(self.best_ll if self.best_ll > -math.inf else ll[top]), 1.0)
+        if ll[0] < self.best_ll and ll[top] <= self.best_ll + least_gain:  # too far: go a part of the way
+            self.move = self.move / 4
+            if np.abs(self.move).max() < self.spacing / 4:
+                self.move, self.spacing = 0 * self.move, self.spacing / 4
+        else:
+            step, gain = self._newton(ll)
+            if ll[top] > ll[0] + max(gain, least_gain):
+                self.best, self.best_ll, self.move = points[top], ll[top], 0 * self.move
+                return
+            self.best, self.best_ll, self.move = points[0], ll[0], step
+            if gain <= least_gain:
+                self.status = "ok"
+        if self.spacing < LEAST_SPACING:
+            self.status = "ok"
+        if np.abs(self.best).max() > 20:  # runs off to a limit without a maximum
+            self.status = "failed"
+
+    def _newton(self, ll: np.ndarray) -> tuple[np.ndarray, float]:
+        """The step to the top of the fitted parabola, at most 1 long, and what it should gain."""
+        d, h = len(self.best), self.spacing
+        if not np.isfinite(ll).all():
+            return 0 * self.best, 0.0 if np.isfinite(ll[0]) else math.inf
+        up, down = ll[1 : d + 1], ll[d + 1 : 2 * d + 1]
+        slope, bend = (up - down) / (2 * h), np.diag((2 * ll[0] - up - down) / h**2)
+        for (i, j), (pp, pm, mp, mm) in zip(self.pairs, ll[2 * d + 1 :].reshape(-1, 4), strict=True):
+            bend[i, j] = bend[j, i] = (pm + mp - pp - mm) / (4 * h**2)
+        size, axes = np.linalg.eigh(bend)
+        size = np.maximum(np.abs(size), 1e-5 * max(np.abs(size).max(), 1e-300))
+        along = axes.T @ slope
+        step = axes @ (along / size)
+        return step / max(1.0, float(np.linalg.norm(step))), float(np.sum(along**2 / size) / 2)
+
+
+def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret", *, max_rounds: int = 200) -> DataFrame:
+    """Maximum likelihood by Newton steps for the iterative families.
+
+    Every round is one job that sums the log-densities of all searches still
+    running.  Their state is a few rows per series; the returns never leave
+    the executors.  A search that has not converged after ``max_rounds`` is
+    ``failed``.
     """
     spark = returns.sparkSession
     names = [f.name for f in FAMILIES if f.kind == "iterative"]
-    moments = returns.groupBy(key).agg(
+    moments = {r[key]: r for r in returns.groupBy(key).agg(
         F.avg(value).alias("m"), F.stddev_pop(value).alias("sd"), F.min(value).alias("mn"),
-        F.max(value).alias("mx"), F.count(value).alias("n")).collect()
-    state = {}
-    for r in moments:
-        if r.sd is None or r.sd <= 0:
-            for name in names:
-                state[(r[key], name)] = {"status": "failed"}
-            continue
-        for name in names:
-            loc, scale, shapes = _start(name, r.m, r.sd, r.mn, r.mx)
-            theta = _encode(name, loc, scale, shapes, r.m, r.sd)
-            state[(r[key], name)] = {"theta": theta, "step": [0.25, 0.25] + [0.5] * (len(theta) - 2),
-                                     "ll": None, "m": r.m, "sd": r.sd, "n": r.n, "status": "running"}
+        F.max(value).alias("mx")).collect()}
+    climbs = {
+        (k, name): _Climb(_encode(name, *_start(name, r.m, r.sd, r.mn, r.mx), r))
+        for k, r in moments.items() if r.sd is not None and r.sd > 0 for name in names}
     key_type = returns.schema[key].dataType.simpleString()
     data = returns.select(F.col(key), F.col(value).alias("_x"))
     # A few CASE expressions over groups of families: one CASE over every
     # family is too large for generated code and would run interpreted, while
-    # one branch per family costs a broadcast each per iteration.
+    # one branch per family costs a broadcast each per round.
     lp_exprs = {group: _search_logpdf(group) for group in _SEARCH_GROUPS}
-    for iteration in range(max_iter):
-        cands = []
-        for (k, name), st in state.items():
-            if st["status"] != "running":
-                continue
-            d = len(st["theta"])
-            offsets = [o for o in itertools.product((-1, 0, 1), repeat=d)] if st["ll"] is not None \
-                else [tuple([0] * d)]
-            for cid, off in enumerate(offsets):
-                th = [t + o * s for t, o, s in zip(st["theta"], off, st["step"])]
-                loc, scale, shapes = _decode(name, th, st["m"], st["sd"])
-                if not all(map(math.isfinite, [loc, scale, *shapes])):
-                    continue
-                cands.append((k, name, cid, th, loc, scale, shapes))
-        if not cands:
+    for _ in range(max_rounds):
+        running = {at: c for at, c in climbs.items() if c.status == "running"}
+        if not running:
             break
-        _LAST_RUN["iterations"] = iteration + 1
         table = spark.createDataFrame(
-            [(c[0], c[1], c[2], c[4], c[5], [float(v) for v in c[6]]) for c in cands],
+            [(k, name, i, float(loc), float(scale), [float(v) for v in shapes])
+             for (k, name), climb in running.items() for i, theta in enumerate(climb.points())
+             for loc, scale, shapes in [_decode(name, theta, moments[k])]],
             f"{key} {key_type}, family string, cand int, loc double, scale double, shapes array<double>")
-        present = {c[1] for c in cands}
+        present = {name for _, name in running}
         scored = None
         for group in _SEARCH_GROUPS:
             names_here = [n for n in group if n in present]
@@ -374,41 +422,21 @@ def iterative_fits(returns: DataFrame, key: str = "symbol", value: str = "ret",
             scored = part if scored is None else scored.unionByName(part)
         sums = scored.groupBy(key, "family", "cand").agg(
             F.sum("lp").alias("ll"), F.count("lp").alias("valid"), F.count(F.lit(1)).alias("rows")).collect()
-        lookup = {(c[0], c[1], c[2]): c for c in cands}
-        best: dict = {}
+        found = {at: np.full(len(c.offsets), -math.inf) for at, c in running.items()}
         for r in sums:
-            ll = r.ll
-            if r.valid != r.rows or ll is None or not math.isfinite(ll):
-                continue
-            gk = (r[key], r.family)
-            if gk not in best or ll > best[gk][0]:
-                best[gk] = (ll, lookup[(r[key], r.family, r.cand)][3])
-        for gk, st in state.items():
-            if st["status"] != "running":
-                continue
-            if gk not in best:
-                if st["ll"] is None:
-                    st["status"] = "failed"
-                else:
-                    st["step"] = [s / 2 for s in st["step"]]
-            else:
-                ll, th = best[gk]
-                if st["ll"] is None or ll > st["ll"] + 1e-9 * abs(st["ll"]):
-                    moved = st["ll"] is not None
-                    st["ll"], st["theta"] = ll, th
-                    if not moved:
-                        continue
-                else:
-                    st["step"] = [s / 2 for s in st["step"]]
-            if st["status"] == "running" and max(st.get("step", [0])) < min_step:
-                st["status"] = "ok"
+            if r.valid == r.rows and r.ll is not None and math.isfinite(r.ll):
+                found[r[key], r.family][r.cand] = r.ll
+        for at, climb in running.items():
+            climb.update(found[at])
     rows = []
-    for (k, name), st in state.items():
-        if st["status"] in ("ok", "running") and st.get("ll") is not None:
-            loc, scale, shapes = _decode(name, st["theta"], st["m"], st["sd"])
+    for k in moments:
+        for name in names:
+            climb = climbs.get((k, name))
+            if climb is None or climb.status != "ok":
+                rows.append((k, name, None, None, None, "failed"))
+                continue
+            loc, scale, shapes = _decode(name, climb.best, moments[k])
             rows.append((k, name, [float(v) for v in shapes], float(loc), float(scale), "ok"))
-        else:
-            rows.append((k, name, None, None, None, "failed"))
     return spark.createDataFrame(
         rows, f"{key} {key_type}, family string, shapes array<double>, loc double, scale double, status string")
 

@@ -52,6 +52,35 @@ def test_planted_parameters(spark):
     assert fits[("T", "t")].shapes[0] == pytest.approx(4.0, rel=0.35)
 
 
+def log_density(name, z, s):
+    if name == "rayleigh":
+        return np.where(z > 0, np.log(np.maximum(z, 1e-300)) - z * z / 2, -np.inf)
+    if name == "genlogistic":
+        return math.log(s[0]) - z - (s[0] + 1) * np.logaddexp(0, -z)
+    if name == "gennorm":
+        return math.log(s[0] / 2) - math.lgamma(1 / s[0]) - np.abs(z) ** s[0]
+    return math.log(s[1]) - np.log(2 * math.pi * (1 + z * z)) / 2 - (
+        s[0] + s[1] * np.arcsinh(z)) ** 2 / 2
+
+
+def test_no_random_change_improves_a_fit(spark):
+    """A random search that may start anywhere near must not gain 1e-4 of the likelihood."""
+    draw = np.random.default_rng(8)
+    x = 0.4 + 2.0 * np.sinh((draw.standard_normal(1500) - 0.35) / 1.6)
+    fits = {r.family: r for r in D.iterative_fits(spark.createDataFrame([("S", float(v)) for v in x], "symbol string, ret double")).collect()}
+    assert all(r.status == "ok" for r in fits.values())
+    for name in ("rayleigh", "genlogistic", "gennorm", "johnsonsu"):
+        f = fits[name]
+        total = lambda p: float(np.sum(log_density(name, (x - p[0]) / p[1], p[2:]) - math.log(p[1])))
+        now = np.array([f.loc, f.scale, *f.shapes])
+        first = best = total(now)
+        for _ in range(4000):
+            new = now + 10 ** draw.uniform(-4, 0) * draw.standard_normal(len(now)) * np.maximum(np.abs(now), 0.1)
+            if new[1] > 0 and (len(new) < 3 or new[-1] > 0.05) and (value := total(new)) > best:
+                now, best = new, value
+        assert best - first <= 1e-4 * abs(first), name
+
+
 def test_unbounded_families_fail(spark):
     df = spark.createDataFrame([("A", float(v)) for v in range(20)], "symbol string, ret double")
     rows = {r.family: r for r in D.unbounded_fits(df).collect()}
