@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from riskweave.session import materialize
 
+#: In buckets of up to so many nodes all pairs are candidates.
+CROWD = 32
+
 
 def _stars(pairs: DataFrame) -> DataFrame:
     """Adds ``root``, the least of ``u`` and its partners, to every pair.
@@ -52,23 +55,58 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def bucket_pairs(members: DataFrame, sketches: DataFrame, length: int, least_equal: int) -> DataFrame:
-    """Candidate pairs ``(u, v)`` of nodes that share a bucket, in number linear to the members.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``members(bucket, node)`` of buckets with several nodes, and each bucket's ``size``."""
+    members = members.repartition("bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(members.join(sizes, "bucket"), "buckets")
+
+
+def bucket_pairs(shared: DataFrame, sketches: DataFrame, length: int, least_equal: int) -> DataFrame:
+    """Candidate pairs ``(u, v)`` of nodes in ``shared_buckets``, in number linear to the members.
 
-    ``members(bucket, node)`` may list a node in many buckets.  Each bucket is
+    In buckets of up to ``CROWD`` nodes these are all pairs.  A larger bucket is
     sorted by ``sketches(node, sketch)``, arrays of ``length`` numbers, and each
-    member is paired with the first and with the two before it.  Nodes that are
-    all alike are connected by the first kind; the second connects like nodes
-    in a bucket that others share.  Pairs with fewer than ``least_equal`` equal
-    numbers in their sketches are left out.
+    member is paired with the first and with the two before it; that connects
+    nodes that are all alike, and ``torn_buckets`` tells which buckets need more.
+    Pairs with fewer than ``least_equal`` equal numbers in their sketches are
+    left out.
     """
-    shared = members.repartition("bucket")
-    several = shared.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = materialize(shared.join(several.select("bucket"), "bucket"), "buckets")
-    sorted_bucket = Window.partitionBy("bucket").orderBy("sketch", "node")
     own = F.struct("node", "sketch")
+    small = shared.where(F.col("size") <= CROWD).join(sketches, "node").groupBy("bucket").agg(F.collect_list(own).alias("all"))
+    small = small.select("all", F.posexplode("all").alias("k", "own"))
+    small = small.select("own", F.explode(F.slice("all", F.col("k") + 2, F.lit(CROWD))).alias("other"))
+    sorted_bucket = Window.partitionBy("bucket").orderBy("sketch", "node")
     others = F.array(F.first(own).over(sorted_bucket), *(F.lag(own, k).over(sorted_bucket) for k in (1, 2)))
-    pairs = shared.join(sketches, "node").select("node", "sketch", others.alias("others")).select("node", "sketch", F.explode("others").alias("other"))
-    equal = sum((F.col("sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
-    pairs = pairs.where((F.col("node") != F.col("other.node")) & (equal >= least_equal))
-    return pairs.select(F.least("node", "other.node").alias("u"), F.greatest("node", "other.node").alias("v")).distinct()
+    large = shared.where(F.col("size") > CROWD).join(sketches, "node").select(own.alias("own"), others.alias("others"))
+    pairs = small.union(large.select("own", F.explode("others").alias("other")))
+    equal = sum((F.col("own.sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
+    pairs = pairs.where((F.col("own.node") != F.col("other.node")) & (equal >= least_equal))
+    return pairs.select(F.least("own.node", "other.node").alias("u"), F.greatest("own.node", "other.node").alias("v")).distinct()
+
+
+def torn_buckets(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``part`` of large buckets whose nodes are in several of the ``known`` components."""
+    placed = shared.where(F.col("size") > CROWD).join(known, "node", "left")
+    placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("part")).repartition("bucket")
+    torn = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return materialize(placed.join(torn.select("bucket"), "bucket"), "torn_buckets")
+
+
+def rare_item_pairs(torn: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(u, v)`` in ``torn_buckets`` that may reach a Jaccard similarity and join two parts.
+
+    ``sets(node, items)`` holds arrays without repeats.  Sets that are similar
+    enough share one of their rarest items, if of each set so many are taken
+    that the rest is too small to hold all that they must share.
+    """
+    items = sets.select("node", F.size("items").alias("n"), F.explode("items").alias("item"))
+    ranked = items.join(items.groupBy("item").agg(F.count("*").alias("uses")), "item")
+    ranked = ranked.groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "item"))).alias("ranked"))
+    # The small addend keeps rounding errors from shortening the list.
+    count = F.floor((1 - similarity) * F.col("n") + 1e-6).cast("int") + 1
+    rare = materialize(ranked.select("node", "n", F.slice("ranked.item", F.lit(1), count).alias("rare")), "rare_items")
+    listed = torn.join(rare, "node").select("bucket", F.explode("rare").alias("item"), "node", "part", "n")
+    a, b = (listed.toDF("bucket", "item", x, f"{x}_part", f"{x}_n") for x in "uv")
+    sizes = F.least("u_n", "v_n") >= similarity * F.greatest("u_n", "v_n") - 1e-6
+    return a.join(b, ["bucket", "item"]).where((F.col("u_part") < F.col("v_part")) & sizes).select("u", "v").distinct()

@@ -71,6 +71,18 @@ def test_many_variants_of_a_line_are_one_component(docs):
     assert sorted(r.doc_id for r in rows if r.text) == [0, *range(80, 120)]
 
 
+def test_similar_lines_are_found_in_a_crowd_that_shares_a_passage(docs):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=7))
+    passage = " ".join(word() for _ in range(28))
+    lines = [f"{passage} {' '.join(word() for _ in range(12))}" for _ in range(600)]
+    near = [line.replace(line.split()[3], word(), 1).replace(line.split()[33], word(), 1) for line in lines[:200]]
+    assert all(len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(lines, near))
+    assert len(shingles(lines[0]) & shingles(lines[1])) < 0.7 * len(shingles(lines[0]) | shingles(lines[1]))
+    rows = similar_lines.without_repeats(docs(list(enumerate(lines + near)))).collect()
+    assert sorted(r.doc_id for r in rows if r.text) == list(range(600))
+
+
 def test_quality_ranks_prose_over_noise(spark, docs):
     draw = random.Random(3)
     prose = ["\n".join(sentence(draw, 12) for _ in range(5)) for _ in range(120)]
