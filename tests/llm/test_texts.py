@@ -71,6 +71,17 @@ def test_many_variants_of_a_line_are_one_component(docs):
     assert sorted(r.doc_id for r in rows if r.text) == [0, *range(80, 120)]
 
 
+def test_short_lines_and_lines_without_spaces_are_compared_whole(docs):
+    draw = random.Random(6)
+    word = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    short = [f"{word(6)} {word(4)} {word(7)} {word(4)} {word(5)} on {word(4)} " for _ in range(150)]
+    solid = ["".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(60)) for _ in range(150)]
+    pairs = [(s + "4", s + "7") for s in short] + [("始" + s, "終" + s) for s in solid]
+    rows = similar_lines.without_repeats(docs([(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)])).collect()
+    kept = {r.doc_id for r in rows if r.text}
+    assert kept == set(range(0, 600, 2))
+
+
 def test_similar_lines_are_found_in_a_crowd_that_shares_a_passage(docs):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefghijklmnop", k=7))
