@@ -1,4 +1,12 @@
-"""Known short licence texts and the usual one-line notices of longer ones."""
+"""Known licence texts, and the usual notices and file headers that cite them.
+
+Long texts are in the folder ``licence_files``, named by their ids.
+"""
+
+from pathlib import Path
+
+#: What follows this line is advice on using the licence, and often left out.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
 
 DISCLAIMER_BSD = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
@@ -102,3 +110,38 @@ endorse or promote products derived from this software without specific prior wr
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated this work to the public domain."),
 ]
+
+APACHE_HEADER = 'Licensed under the Apache License, Version 2.0 (the "License");'
+APACHE_TERMS = f"{APACHE_HEADER} you may not use this file except in compliance with the License."
+LICENCES += [
+    ("Apache-2.0", APACHE_HEADER),
+    ("Apache-2.0", APACHE_TERMS),
+    ("Apache-2.0", f"{APACHE_TERMS} You may obtain a copy of the License at"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+for _id, _name, _version in (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+):
+    LICENCES += [
+        (
+            _id,
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {_name} "
+            f"Public License as published by the Free Software Foundation; either version {_version} of the License, "
+            "or (at your option) any later version.",
+        )
+        for work in ("program", "library")
+    ]
+for _path in sorted(Path(__file__).with_name("licence_files").glob("*.txt")):
+    _text = _path.read_text(encoding="utf-8")
+    LICENCES.append((_path.stem, _text))
+    if LAST_TERM in _text:
+        _terms = _text[: _text.index(LAST_TERM)]
+        LICENCES += [(_path.stem, _terms), (_path.stem, _terms + LAST_TERM)]

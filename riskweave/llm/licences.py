@@ -11,6 +11,8 @@ from riskweave.llm.rows import texts
 #: Every known licence text and notice has one of these, in any spelling.
 MARKERS = "(?i)licen[cs]e|permission|public domain|creative commons"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: A line without letters and digits; in source files it may hold comment signs.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 #: Spellings that licence guidelines treat as equal, each with its canonical form.
 SPELLINGS = {
     "licence": "license",
@@ -70,7 +72,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     document is, or null), ``canonical_sha256`` (digest of the whole text's
     canonical form, null for a text that can't be a licence) and ``notices``,
     the sorted ids of licences whose text or notice stands in the document as
-    a line or sentence of its own.  ``known(licence_id, text)`` replaces the
+    a line, sentence or paragraph of its own.  ``known(licence_id, text)`` replaces the
     built-in list; its texts must hold one of ``MARKERS``.  Null and empty
     texts have no licence.  Rows with the same ``doc_id`` are reported as one.
     """
@@ -78,6 +80,8 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         known = docs.sparkSession.createDataFrame(LICENCES, "licence_id string, text string")
     rows = texts(docs)
     parts = F.filter(F.split("text", r"\n|(?<=\p{L}{3}[.]|\d[.])\s+"), lambda part: part.rlike(MARKERS))
+    paragraphs = F.filter(F.split("text", PARAGRAPH_END), lambda part: part.rlike(MARKERS))
+    parts = F.array_distinct(F.concat(parts, paragraphs))
     unit = lambda text, whole: F.struct(text.alias("text"), F.lit(whole).alias("whole"))
     units = F.concat(F.array(unit(F.col("text"), True)), F.transform(parts, lambda part: unit(part, False)))
     marked = F.when(F.col("text").rlike(MARKERS), units)
@@ -85,7 +89,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         rows.select("doc_id", F.explode_outer(marked).alias("unit"))
         .select("doc_id", "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest"))
     )
-    # The known texts are a fixed list of some kilobytes.
+    # The known texts are a fixed list, of which only the digests are sent.
     found = digests.join(F.broadcast(known_digests(known)), "digest", "left")
     return found.groupBy("doc_id").agg(
         F.min(F.when(F.col("whole"), F.col("licence_id"))).alias("licence_id"),

@@ -1,6 +1,7 @@
 """Licence scan, line removal, learned scores and vector search on small rows made here."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,26 @@ def test_every_known_licence_has_a_marker_and_is_found(docs):
     assert {r.doc_id: r.licence_id for r in rows} == {i: name for i, (name, _) in enumerate(LICENCES)}
 
 
+def test_long_licences_and_file_headers(docs):
+    folder = Path(licences.__file__).with_name("licence_files")
+    apache, gpl = ((folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0"))
+    header = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+import os"""
+    free = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More text.
+ */"""
+    texts = [apache, apache[: apache.index("APPENDIX")], gpl, header, free]
+    rows = {r.doc_id: r for r in licences.scan(docs(list(enumerate(texts)))).collect()}
+    assert [rows[i].licence_id for i in range(5)] == ["Apache-2.0", "Apache-2.0", "GPL-3.0", None, None]
+    assert [rows[i].notices for i in (3, 4)] == [["Apache-2.0"], ["GPL-3.0"]]
+
+
 def shingles(line):
     line = line.strip().lower()
     return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
