@@ -10,7 +10,20 @@ from riskweave.llm.rows import texts
 
 #: Every known licence text and notice has one of these, in any spelling.
 MARKERS = "(?i)licen[cs]e|permission|public domain|creative commons"
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: "Copyright" with a sign, year or name after it, or a sign with a year, up to the end
+#: of the line or the licence's own words.  "Copyright notice" and the like stay.
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:(?i:copyright(?: by)?[^\p{L}\n]*(?:\(c\)|©|\b(?:19|20)\d\d\b)|(?:\(c\)|©)\s*(?:19|20)\d\d)|©"
+    r"|^[^\p{L}\n]*Copyright (?:by |the )?(?!(?i:notice|holder|owner|licen|law|disclaimer|statement))\p{Lu})"
+    r"[^\n]*?(?=(?i:permission is hereby|permission to use|redistribution and use|everyone is permitted"
+    r"|all rights reserved|licen[cs]ed under|released under|this (?:program|library|software|work|source code))|$)"
+)
+RIGHTS_RESERVED = r"(?i)\ball rights reserved\b"
+#: Names of short licences before their first words, in canonical form.
+HEADING = (
+    r"^(?:the )?(?:mit|expat|isc|0bsd|(?:new |modified |revised |simplified )?bsd(?: zero clause| [023] clause)?|[23] clause bsd)"
+    r"(?: (?:new|revised|modified|simplified|or))* license(?: (?:mit|expat|isc|0bsd|bsd(?: [023] clause)?))? (?=permission |redistribution )"
+)
 #: A line without letters and digits; in source files it may hold comment signs.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 #: Spellings that licence guidelines treat as equal, each with its canonical form.
@@ -51,12 +64,12 @@ SPELLINGS = {
 
 
 def canonical(text: Column) -> Column:
-    """Text without case, punctuation, copyright lines or variant spellings."""
-    bare = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    """Text without case, punctuation, heading, copyright statements or variant spellings."""
+    bare = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_STATEMENT, " "), RIGHTS_RESERVED, " "))
     bare = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         bare = F.replace(bare, F.lit(f" {variant.replace('-', ' ')} "), F.lit(f" {usual} "))
-    return F.trim(bare)
+    return F.regexp_replace(F.trim(bare), HEADING, "")
 
 
 def known_digests(known: DataFrame) -> DataFrame:

@@ -39,6 +39,24 @@ def test_every_known_licence_has_a_marker_and_is_found(docs):
     assert {r.doc_id: r.licence_id for r in rows} == {i: name for i, (name, _) in enumerate(LICENCES)}
 
 
+def test_licences_in_usual_layouts(docs):
+    known = dict(reversed(LICENCES))
+    mit, isc = (known[name].split("License", 1)[1].strip() for name in ("MIT", "ISC"))
+    wrapped = isc.replace("above copyright notice", "above\ncopyright notice").replace("appear\nin", "appear in")
+    owner = "Copyright (c) 2020 Some Body"  # made up for the test
+    texts = [
+        f"The MIT License (MIT)\n\n{owner}\n\n{mit}",
+        mit,
+        f"{owner}\nAll rights reserved.\n\n{mit}",
+        f"ISC License\n\n{owner}\n\n{wrapped}",
+        " ".join(f"{owner} {mit}".split()),
+        " ".join(f"MIT License {owner} {mit}".split()),
+        f"Copyright Some Body and others\n\n{mit}",
+    ]
+    rows = {r.doc_id: r.licence_id for r in licences.scan(docs(list(enumerate(texts)))).collect()}
+    assert [rows[i] for i in range(7)] == ["MIT", "MIT", "MIT", "ISC", "MIT", "MIT", "MIT"]
+
+
 def test_long_licences_and_file_headers(docs):
     folder = Path(licences.__file__).with_name("licence_files")
     apache, gpl = ((folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0"))
