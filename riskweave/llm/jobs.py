@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import byte_pairs, exact_copies, licences, nearest, packing, quality, simhash, similar_lines, token_files, toxicity
+from riskweave.llm import (
+    byte_pairs,
+    exact_copies,
+    licences,
+    manifest,
+    nearest,
+    packing,
+    quality,
+    simhash,
+    similar_lines,
+    symbol_merges,
+    token_files,
+    toxicity,
+    word_runs,
+)
 from riskweave.llm.rows import read
 from riskweave.session import table_path
 
@@ -104,3 +118,50 @@ def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Places of all documents' tokens in training sequences of 1024 tokens."""
     return packing.pack(read(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024)
+
+
+def sentence_piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, begin and end included, and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = symbol_merges.decode(symbol_merges.encode(read(spark, root, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the rest.
+
+    Of runs of equal length the first counts, then the one with the smallest
+    period.  A document without runs has nulls for the longest.
+    """
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    order = lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))
+    found = word_runs.periodic_runs(docs).withColumn("best", F.array_min(F.transform("runs", order)))
+    length = -F.col("best.less")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        length.alias("length"),
+        "best.period",
+        F.floor(1000 * length / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def audited_rows(rows: DataFrame, tree: str, key: str) -> DataFrame:
+    """Tests every row as received against the manifest of the rows as sent.
+
+    ``rows`` has the digest of each row as sent in ``leaf`` and as received in
+    ``received``, null if it is the same.
+    """
+    proven = manifest.manifest(rows, tree, key, carry=("received",))
+    siblings = F.flatten(F.transform("proof", lambda step: F.array(step["left"], step["right"])))
+    folded = manifest.folded(F.coalesce("received", "leaf"), F.col("proof"))
+    tested = proven.withColumn("proof_sha256", F.sha2(F.array_join(siblings, ""), 256)).withColumn("folded_root", folded)
+    return tested.select(key, "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
