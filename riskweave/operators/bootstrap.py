@@ -3,9 +3,10 @@
 
 Replicate ``b`` repeats scenario ``s`` ``w`` times, ``w`` a Poisson(1) draw
 from the hashed uniform of ``'seed:boot:b:s'`` (the Poisson bootstrap, so each
-replicate's size varies).  The replicate becomes a column: every scenario row
-emits its ``B`` weighted copies and one grouped exact tail selection measures
-all replicates in one job, instead of one job per replicate.
+replicate's size varies).  All replicates draw from the same scenarios, which
+are therefore put into buckets by value once.  One pass over all draws sums
+each replicate's weights per bucket; its k-th smallest value then lies in a
+known bucket, and only there are the draws made again and ranked.
 """
 
 from __future__ import annotations
@@ -16,37 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.hashing import hashed_uniform, poisson1_from_uniform
-from riskweave.operators.tails import tail_measures
+from riskweave.operators.tails import rank_bucket, rank_value, with_buckets
 
 
-def replicate_weights(pnl: DataFrame, replicates, seed, group: tuple[str, ...] = (),
-                      keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(*group, replicate, scenario_id, pnl, w, *keep)`` with ``w > 0``.
-
-    ``replicates`` and ``seed`` are numbers or names of columns of ``pnl``
-    that are constant per group.  Each scenario row emits its ``B``
-    (replicate, uniform) pairs from one generator, so every MD5 digest is
-    computed once and the Poisson inversion reads a plain field.
-    """
-    b_count = F.col(replicates) if isinstance(replicates, str) else F.lit(int(replicates))
-    seed_c = F.col(seed) if isinstance(seed, str) else F.lit(int(seed))
-    sid = F.col("scenario_id")
-    draws = F.transform(
-        F.sequence(F.lit(0), b_count - 1),
-        lambda b: F.struct(b.alias("replicate"), hashed_uniform(seed_c, F.lit("boot"), b, sid).alias("u")),
-    )
-    rows = _spread(pnl).select(*group, "scenario_id", "pnl", *keep, F.explode(draws).alias("_d"))
-    return rows.select(
-        *group, F.col("_d.replicate").cast("int").alias("replicate"), "scenario_id", "pnl",
-        poisson1_from_uniform(F.col("_d.u")).alias("w"), *keep,
-    ).where(F.col("w") > 0)
+def _weight(seed: Column, replicate: Column) -> Column:
+    """How often a replicate repeats the scenario of a row."""
+    return poisson1_from_uniform(hashed_uniform(seed, F.lit("boot"), replicate, F.col("scenario_id")))
 
 
 def _spread(pnl: DataFrame) -> DataFrame:
-    """Repartition the scenario table so its B-fold expansion uses every core.
+    """Repartition the scenario table so that its draws use every core.
 
-    The expansion is the heavy part; the shuffle moves only the ``n``
-    scenario rows.
+    The draws are the heavy part; the shuffle moves only the ``n`` scenario
+    rows.
     """
     parts = pnl.sparkSession.sparkContext.defaultParallelism
     return pnl.repartition(parts) if pnl.rdd.getNumPartitions() < parts else pnl
@@ -55,18 +38,20 @@ def _spread(pnl: DataFrame) -> DataFrame:
 def bootstrap_replicates(pnl: DataFrame, replicates, seed, alpha, group: tuple[str, ...] = ()) -> DataFrame:
     """Per replicate: ``size``, ``k``, ``var`` (k-th smallest) and ``cvar`` (mean of k smallest).
 
-    ``alpha`` is a number or the name of a column of ``pnl``.
+    ``replicates``, ``seed`` and ``alpha`` are numbers or names of columns of
+    ``pnl`` that are constant per group.
     """
     group = list(group)
-    keep = (alpha,) if isinstance(alpha, str) else ()
-    weighted = replicate_weights(pnl, replicates, seed, tuple(group), keep)
-    # Every replicate draws from the same scenario values, so their overall
-    # range (two numbers from one pass over the n scenarios) bounds each
-    # replicate and the expanded rows are read one time fewer.
-    lo, hi = pnl.agg(F.min("pnl"), F.max("pnl")).first()
-    bounds = (lo, hi) if lo is not None else None
-    measured = tail_measures(weighted, [*group, "replicate"], "pnl", alpha, weight="w", tiebreak="scenario_id",
-                             bounds=bounds)
+    count, seed_c, alpha_c = (F.col(x) if isinstance(x, str) else F.lit(x) for x in (replicates, seed, alpha))
+    rows = pnl.select(*group, "scenario_id", "pnl", count.alias("_count"), seed_c.alias("_seed"), alpha_c.alias("_alpha"))
+    placed = with_buckets(rows, group, "pnl")
+    drawn = _spread(placed).select("*", F.explode(F.sequence(F.lit(0), F.col("_count").cast("int") - 1)).alias("replicate"))
+    drawn = drawn.withColumn("w", _weight(F.col("_seed"), F.col("replicate")))
+    sums = drawn.groupBy(*group, "replicate", "bucket").agg(
+        F.sum("w").alias("rows"), F.sum(F.col("w") * F.col("pnl")).alias("total"), F.first("_alpha").alias("_alpha"))
+    target = rank_bucket(sums, [*group, "replicate"], F.col("_alpha"))
+    again = placed.join(target, [*group, "bucket"]).withColumn("w", _weight(F.col("_seed"), F.col("replicate")))
+    measured = rank_value(again.where("w > 0"), [*group, "replicate"], "pnl", "w")
     return measured.select(*group, "replicate", F.col("n").alias("size"), "k", "var", "cvar")
 
 

@@ -6,14 +6,13 @@ smallest value counting repeats, CVaR the mean of exactly the k smallest.
 Exact selection at any scale, with no global sort and no task holding a whole
 group:
 
-1. one aggregation gives each group's size, minimum and maximum;
-2. a second counts rows (or weights) per equal-width value bucket; a running
-   sum over the few thousand buckets of a group finds the bucket holding rank
-   k and the count and sum below it;
-3. only the rows of that bucket are ranked.
-
-Rows may carry an integer weight (a multiplicity), which is how bootstrap
-replicates are measured without expanding repeated rows.
+1. a quantile sketch cuts each group into buckets of about as many rows, so
+   extreme values don't crowd the others into one bucket;
+2. one aggregation counts rows (or weights) per bucket; a running sum over a
+   group's buckets finds the one holding rank k and the count and sum below it;
+3. only that bucket is ranked, after equal values were folded into one row.
+
+Rows may carry an integer weight (a multiplicity).
 """
 
 from __future__ import annotations
@@ -21,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 16
+#: Buckets of a group; a power of two, so that halving finds a value's bucket.
+BUCKETS = 256
+#: The sketch's rank error is at most one in so many rows.
+SKETCH_ACCURACY = 16 * BUCKETS
 
 
 def tail_size(n: Column, alpha: Column) -> Column:
@@ -29,77 +31,74 @@ def tail_size(n: Column, alpha: Column) -> Column:
     return F.greatest(F.bround(n.cast("double") * alpha, 0), F.lit(1.0)).cast("long")
 
 
+def with_buckets(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Adds ``bucket``: where ``value`` lies among the quantiles of its group.
+
+    Equal values share a bucket, and larger values never have a smaller one.
+    """
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    df = df if keys else df.withColumn("_all", F.lit(0))
+    edges = df.groupBy(*(keys or ["_all"])).agg(F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("_edges"))
+    # Without keys the edges are a single row.
+    placed = df.join(edges, keys) if keys else df.join(F.broadcast(edges), "_all").drop("_all")
+    placed, step = placed.withColumn("bucket", F.lit(0)), BUCKETS // 2
+    while step:
+        above = F.get("_edges", F.col("bucket") + (step - 1)) <= F.col(value)
+        placed, step = placed.withColumn("bucket", F.col("bucket") + F.when(above, step).otherwise(0)), step // 2
+    return placed.drop("_edges")
+
+
+def rank_bucket(sums: DataFrame, keys: list[str], alpha: Column) -> DataFrame:
+    """The bucket holding rank ``k`` of each group, from ``sums(*keys, bucket, rows, total)``.
+
+    Adds the group's ``n`` and ``k``, and what lies in lower buckets.
+    """
+    whole = Window.partitionBy(*(keys or [F.lit(0)]))
+    lower = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = sums.select(
+        *keys, "bucket", "rows", F.sum("rows").over(whole).alias("n"),
+        F.coalesce(F.sum("rows").over(lower), F.lit(0)).alias("rows_below"),
+        F.coalesce(F.sum("total").over(lower), F.lit(0.0)).alias("total_below"), alpha.alias("_alpha"),
+    ).withColumn("k", tail_size(F.col("n"), F.col("_alpha")))
+    holds = (F.col("rows_below") < F.col("k")) & (F.col("rows_below") + F.col("rows") >= F.col("k"))
+    return ranked.where(holds).drop("rows", "_alpha")
+
+
+def rank_value(rows: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """``n``, ``k``, ``var`` and ``cvar`` of each group from the ``rows`` of its ``rank_bucket``."""
+    known = ["n", "k", "rows_below", "total_below"]
+    values = rows.groupBy(*keys, *known, F.col(value).alias("var")).agg(F.sum(weight).alias("w"))
+    run = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("var").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumns({
+        "rows_to": F.col("rows_below") + F.sum("w").over(run),
+        "total_to": F.col("total_below") + F.sum(F.col("w") * F.col("var")).over(run),
+    })
+    # Of the value at rank k, repeats beyond k don't count.
+    beyond = F.col("rows_to") - F.col("k")
+    hit = values.where((beyond >= 0) & (beyond < F.col("w")))
+    return hit.select(*keys, "n", "k", "var", ((F.col("total_to") - beyond * F.col("var")) / F.col("k")).alias("cvar"))
+
+
 def tail_measures(df: DataFrame, keys: list[str] | tuple[str, ...], value: str, alpha,
-                  *, weight: str | None = None, tiebreak: str | None = None,
-                  buckets: int = BUCKETS, bounds: tuple[float, float] | None = None) -> DataFrame:
+                  *, weight: str | None = None) -> DataFrame:
     """Per group of ``keys``: ``n``, ``k``, ``var`` and ``cvar`` of ``value``.
 
     ``alpha`` is a number or the name of a column that is constant per group.
-    Groups without rows do not appear.  ``bounds`` (lo, hi), when every value
-    is known to lie in it, replaces the per-group minimum and maximum: group
-    sizes then come from the bucket counts, which saves one pass over ``df``.
+    Groups without rows do not appear.
     """
     keys = list(keys)
-    gkeys = keys or ["_g"]
-    alpha_col = F.col(alpha) if isinstance(alpha, str) else F.lit(float(alpha))
-    base = df.select(
-        *(keys or [F.lit(0).alias("_g")]),
-        F.col(value).cast("double").alias("_v"),
-        (F.col(weight).cast("long") if weight else F.lit(1).cast("long")).alias("_w"),
-        (F.col(tiebreak) if tiebreak else F.lit(0)).alias("_t"),
-        alpha_col.alias("_a"),
-    ).where(F.col("_w") > 0)
-
-    if bounds is None:
-        stats = base.groupBy(*gkeys).agg(
-            F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.first("_a").alias("_a"))
-        lo_c, hi_c = F.col("_lo"), F.col("_hi")
-    else:
-        lo_c, hi_c = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
-
-    width = hi_c - lo_c
-    bucket = F.when(
-        width > 0,
-        F.least(F.greatest(F.floor((F.col("_v") - lo_c) / width * F.lit(float(buckets))), F.lit(0)),
-                F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    if bounds is None:
-        stats = stats.withColumn("k", tail_size(F.col("n"), F.col("_a")))
-        placed = base.drop("_a").join(stats.select(*gkeys, "_lo", "_hi"), gkeys) \
-            .select(*gkeys, "_v", "_w", "_t", bucket.alias("_b"))
-        counts = placed.groupBy(*gkeys, "_b").agg(
-            F.sum("_w").alias("_c"), F.sum(F.col("_w") * F.col("_v")).alias("_s"))
-    else:
-        placed = base.select(*gkeys, "_v", "_w", "_t", "_a", bucket.alias("_b"))
-        counts = placed.groupBy(*gkeys, "_b").agg(
-            F.sum("_w").alias("_c"), F.sum(F.col("_w") * F.col("_v")).alias("_s"), F.first("_a").alias("_a"))
-        stats = counts.groupBy(*gkeys).agg(F.sum("_c").alias("n"), F.first("_a").alias("_a"))
-        stats = stats.withColumn("k", tail_size(F.col("n"), F.col("_a")))
-        counts = counts.drop("_a")
-        placed = placed.drop("_a")
-    below = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
-        *gkeys, "_b", "_c",
-        F.coalesce(F.sum("_c").over(below), F.lit(0)).alias("_bc"),
-        F.coalesce(F.sum("_s").over(below), F.lit(0.0)).alias("_bs"),
-    )
-    target = counts.join(stats.select(*gkeys, "k", "n"), gkeys) \
-        .where((F.col("_bc") < F.col("k")) & (F.col("_bc") + F.col("_c") >= F.col("k"))) \
-        .select(*gkeys, "_b", "_bc", "_bs", "k", "n")
-
-    chosen = placed.join(target, [*gkeys, "_b"])
-    run = Window.partitionBy(*gkeys).orderBy("_v", "_t").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = chosen.select(
-        *gkeys, "_v", "_w", "_bc", "_bs", "k", "n",
-        F.sum("_w").over(run).alias("_cw"),
-        F.sum(F.col("_w") * F.col("_v")).over(run).alias("_cs"),
-    )
-    r = F.col("k") - F.col("_bc")
-    before = F.col("_cw") - F.col("_w")
-    hit = chosen.where((before < r) & (F.col("_cw") >= r))
-    cvar = (F.col("_bs") + F.col("_cs") - F.col("_w") * F.col("_v") + (r - before) * F.col("_v")) / F.col("k")
-    out = hit.select(*gkeys, "n", "k", F.col("_v").alias("var"), cvar.alias("cvar"))
-    return out.drop("_g") if not keys else out
+    rows = df.select(
+        *keys, F.col(value).cast("double").alias("_v"),
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"),
+        (F.col(alpha) if isinstance(alpha, str) else F.lit(float(alpha))).alias("_a"),
+    ).where("_w > 0")
+    placed = with_buckets(rows, keys, "_v")
+    sums = placed.groupBy(*keys, "bucket").agg(
+        F.sum("_w").alias("rows"), F.sum(F.col("_w") * F.col("_v")).alias("total"), F.first("_a").alias("_a"))
+    target = rank_bucket(sums, keys, F.col("_a"))
+    # Without keys the bucket is a single row.
+    chosen = placed.join(target if keys else F.broadcast(target), [*keys, "bucket"])
+    return rank_value(chosen, keys, "_v", "_w")
 
 
 def value_at_risk(pnl: DataFrame, alpha: float = 0.05, value: str = "pnl") -> DataFrame:

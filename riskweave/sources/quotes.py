@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 from riskweave.sources.tables import QUOTES
 
+#: At most so many tasks read the footers of delivered files.
+FOOTER_TASKS = 1000
 SHEET_FIELDS = {
     "open": "double", "high": "double", "low": "double", "close": "double", "adj_close": "double", "volume": "bigint",
 }
@@ -57,20 +66,49 @@ def quarantine_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _check_parquet_files(spark: SparkSession, files: list[str]) -> None:
+    """Raises ValueError unless every file has all columns of ``QUOTES`` with their types.
+
+    Tasks read the footers, one row of the table of files at a time; only the
+    first few misfits reach the driver.
+    """
+    declared = {f.name: f.dataType for f in spark.createDataFrame([], QUOTES).schema}
+
+    def misfits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                source, path = pa.fs.FileSystem.from_uri(file)
+                found = {f.name: f.type for f in pq.read_schema(path, filesystem=source)}
+                wrong = [name for name, kind in declared.items() if name not in found or not _same_type(found[name], kind)]
+                if wrong:
+                    yield pa.RecordBatch.from_pydict({"file": [file], "columns": [", ".join(wrong)]})
+
+    table = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), FOOTER_TASKS))
+    if wrong := table.mapInArrow(misfits, "file string, columns string").take(5):
+        raise ValueError("; ".join(f"{r.file} lacks the columns {r.columns} of the declared types" for r in wrong))
+
+
+def _same_type(stored: pa.DataType, declared: DataType) -> bool:
+    try:
+        return from_arrow_type(stored, prefer_timestamp_ntz=True) == declared
+    except PySparkTypeError:
+        return False
+
+
 def read_quote_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read delivered quote files with the declared schema.
 
     ``fmt="csv"`` reads a folder of CSV files with a header row (one file per
-    instrument, or any other split).  Files that don't fit the schema abort
-    the load rather than turning into nulls: Parquet files when a column is
-    missing or has another type, CSV files at the first value that can't be
+    instrument, or any other split).  A single file that doesn't fit the schema
+    aborts the load rather than turning into nulls: a Parquet file when a column
+    is missing or has another type, a CSV file at the first value that can't be
     parsed, also in a column that the caller doesn't use.
     """
     if fmt == "parquet":
-        have, want = dict(spark.read.parquet(path).dtypes), spark.createDataFrame([], QUOTES).dtypes
-        if wrong := [f"{name} {kind}" for name, kind in want if have.get(name) != kind]:
-            raise ValueError(f"{path} lacks the columns {', '.join(wrong)}")
-        return spark.read.schema(QUOTES).parquet(path)
+        rows = spark.read.schema(QUOTES).parquet(path)
+        if files := rows.inputFiles():
+            _check_parquet_files(spark, files)
+        return rows
     if fmt == "csv":
         rows = (
             spark.read.schema(QUOTES)

@@ -27,6 +27,19 @@ def test_parquet_files_must_have_every_column_and_type(spark, delivered, tmp_pat
             q.read_quote_files(spark, f"{tmp_path}/{name}")
 
 
+def test_one_bad_file_among_good_ones_aborts_the_load(spark, delivered, tmp_path):
+    good = f"{tmp_path}/quotes"
+    delivered.repartition(3).write.parquet(good)
+    assert q.read_quote_files(spark, good).count() == 50
+    cases = {"adj_close": delivered.drop("adj_close"), "note": delivered.drop("note"), "seq": delivered.withColumn("seq", F.lit(1.5))}
+    for column, bad in cases.items():
+        mixed = f"{tmp_path}/with_bad_{column}"
+        delivered.write.parquet(mixed)
+        bad.limit(2).coalesce(1).write.mode("append").parquet(mixed)
+        with pytest.raises(ValueError, match=f"lacks the columns {column} "):
+            q.read_quote_files(spark, mixed)
+
+
 def test_csv_matches_parquet_and_rejects_a_bad_value_in_an_unused_column(spark, delivered, tmp_path):
     rows = delivered.drop("note").withColumn("note", F.lit(None).cast("string"))
     q.write_quote_csv(rows, f"{tmp_path}/good")
