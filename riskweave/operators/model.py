@@ -1,10 +1,12 @@
 """The factor model: pivoted factor returns, the regression design, one
 ordinary least-squares fit per instrument, residuals and portfolio exposures.
 
-The fit aggregates each instrument's normal equations (sums of products of
-standardised features) with a partial aggregation, then solves the small
-(3K+1)-square systems with NumPy inside ``mapInPandas`` tasks: one row per
-instrument in, 3K+1 rows out.  No series is ever collected.
+The fit sums each instrument's products of features and returns with a partial
+aggregation.  The products of features with each other depend on the dates
+alone, so they are summed once for all instruments with returns on the same
+dates.  The small (3K+1)-square systems are solved with NumPy inside
+``mapInPandas`` tasks: one row per instrument in, 3K+1 rows out.  No series is
+ever collected.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.session import materialize
+
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 
@@ -95,12 +99,17 @@ def fit_ols(returns: DataFrame, features: DataFrame, *, key: str = "instrument_i
     if max_dates is not None:
         scaled = bounded_broadcast(scaled, max_dates, 8 * (n_terms + 1))
     joined = returns.select(key, "date", "ret").join(scaled, "date")
-    sums = [F.count(F.lit(1)).alias("n")]
-    for i in range(n_terms):
-        for j in range(i, n_terms):
-            sums.append(F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"a_{i}_{j}"))
-        sums.append(F.sum(F.col(f"z{i}") * F.col("ret")).alias(f"b_{i}"))
-    normal = joined.groupBy(key).agg(*sums).where(F.col("n") >= n_terms)
+    # Two hashes and the number of dates stand for the set of dates.
+    dates = ["n", "date_bits", "date_sum"]
+    own = joined.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("date")).alias("date_bits"),
+        F.sum(F.hash("date").cast("long")).alias("date_sum"),
+        *(F.sum(F.col(f"z{i}") * F.col("ret")).alias(f"b_{i}") for i in range(n_terms)))
+    own = materialize(own.where(F.col("n") >= n_terms), "return_products")
+    one_each = own.groupBy(*dates).agg(F.min(key).alias(key))
+    products = [F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"a_{i}_{j}") for i in range(n_terms) for j in range(i, n_terms)]
+    shared = returns.select(key, "date").join(one_each, key).join(scaled, "date").groupBy(*dates).agg(*products)
+    normal = own.join(shared, dates)
 
     key_type = returns.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, term int, weight double"
