@@ -9,6 +9,10 @@ from riskweave.session import materialize
 
 #: In buckets of up to so many nodes all pairs are candidates.
 CROWD = 32
+#: In larger buckets that aren't one component, each node is compared with so many more.
+NEIGHBOURS = 24
+#: Nodes of a bucket that one task sorts; larger buckets are dealt to several.
+SORTED_TOGETHER = 1024
 
 
 def _stars(pairs: DataFrame) -> DataFrame:
@@ -86,27 +90,31 @@ def bucket_pairs(shared: DataFrame, sketches: DataFrame, length: int, least_equa
 
 
 def torn_buckets(shared: DataFrame, known: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``part`` of large buckets whose nodes are in several of the ``known`` components."""
+    """``bucket``, ``size``, ``node`` and ``part`` of large buckets whose nodes are in several of the ``known`` components."""
     placed = shared.where(F.col("size") > CROWD).join(known, "node", "left")
-    placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("part")).repartition("bucket")
+    placed = placed.select("bucket", "size", "node", F.coalesce("component", "node").alias("part")).repartition("bucket")
     torn = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     return materialize(placed.join(torn.select("bucket"), "bucket"), "torn_buckets")
 
 
-def rare_item_pairs(torn: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``(u, v)`` in ``torn_buckets`` that may reach a Jaccard similarity and join two parts.
+def neighbour_pairs(torn: DataFrame, sketches: DataFrame, length: int, least_equal: int) -> DataFrame:
+    """Pairs ``(u, v)`` of nodes in ``torn_buckets`` that may join two parts, at most ``NEIGHBOURS`` a member.
 
-    ``sets(node, items)`` holds arrays without repeats.  Sets that are similar
-    enough share one of their rarest items, if of each set so many are taken
-    that the rest is too small to hold all that they must share.
+    Each bucket is sorted by its nodes' sketches, read in an order of its own,
+    and each node is paired with the next ones.  Similar nodes agree in long
+    beginnings and so stand together in some of their buckets, whatever else
+    is in there.  ``length`` must be a power of two.
     """
-    items = sets.select("node", F.size("items").alias("n"), F.explode("items").alias("item"))
-    ranked = items.join(items.groupBy("item").agg(F.count("*").alias("uses")), "item")
-    ranked = ranked.groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "item"))).alias("ranked"))
-    # The small addend keeps rounding errors from shortening the list.
-    count = F.floor((1 - similarity) * F.col("n") + 1e-6).cast("int") + 1
-    rare = materialize(ranked.select("node", "n", F.slice("ranked.item", F.lit(1), count).alias("rare")), "rare_items")
-    listed = torn.join(rare, "node").select("bucket", F.explode("rare").alias("item"), "node", "part", "n")
-    a, b = (listed.toDF("bucket", "item", x, f"{x}_part", f"{x}_n") for x in "uv")
-    sizes = F.least("u_n", "v_n") >= similarity * F.greatest("u_n", "v_n") - 1e-6
-    return a.join(b, ["bucket", "item"]).where((F.col("u_part") < F.col("v_part")) & sizes).select("u", "v").distinct()
+    step = F.col("bucket").bitwiseAND(F.lit(length - 1)).bitwiseOR(F.lit(1))
+    first = F.shiftright("bucket", 8)
+    read = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda k: F.get("sketch", F.pmod(k * step + first, F.lit(length)).cast("int")))
+    rows = torn.join(sketches, "node").withColumn("read", read)
+    # The larger a bucket, the more of the sketch decides which task sorts a node.
+    depth = F.greatest(F.lit(0), F.floor(F.log2(F.col("size") / SORTED_TOGETHER)) + 1).cast("int")
+    rows = rows.withColumn("dealt", F.xxhash64("bucket", F.slice("read", F.lit(1), depth)))
+    own = F.struct("node", "part", "sketch")
+    others = F.collect_list(own).over(Window.partitionBy("dealt").orderBy("read", "node").rowsBetween(1, NEIGHBOURS))
+    pairs = rows.select(own.alias("own"), others.alias("others")).select("own", F.explode("others").alias("other"))
+    equal = sum((F.col("own.sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
+    pairs = pairs.where((F.col("own.part") != F.col("other.part")) & (equal >= least_equal))
+    return pairs.select(F.least("own.node", "other.node").alias("u"), F.greatest("own.node", "other.node").alias("v")).distinct()
