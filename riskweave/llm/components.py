@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskweave.session import materialize
 
-#: In buckets of up to so many nodes all pairs are candidates.
-CROWD = 32
+#: In buckets of up to so many nodes all pairs are candidates from the start.
+SMALL = 4
 #: In larger buckets that aren't one component, each node is compared with so many more.
 NEIGHBOURS = 24
 #: Nodes of a bucket that one task sorts; larger buckets are dealt to several.
@@ -66,32 +66,32 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(sizes, "bucket"), "buckets")
 
 
+def _close(pairs: DataFrame, length: int, least_equal: int) -> DataFrame:
+    """``(u, v)`` of pairs of different nodes ``own`` and ``other`` whose sketches have so many equal numbers."""
+    equal = sum((F.col("own.sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
+    pairs = pairs.where((F.col("own.node") != F.col("other.node")) & (equal >= least_equal))
+    return pairs.select(F.least("own.node", "other.node").alias("u"), F.greatest("own.node", "other.node").alias("v")).distinct()
+
+
 def bucket_pairs(shared: DataFrame, sketches: DataFrame, length: int, least_equal: int) -> DataFrame:
-    """Candidate pairs ``(u, v)`` of nodes in ``shared_buckets``, in number linear to the members.
-
-    In buckets of up to ``CROWD`` nodes these are all pairs.  A larger bucket is
-    sorted by ``sketches(node, sketch)``, arrays of ``length`` numbers, and each
-    member is paired with the first and with the two before it; that connects
-    nodes that are all alike, and ``torn_buckets`` tells which buckets need more.
-    Pairs with fewer than ``least_equal`` equal numbers in their sketches are
-    left out.
+    """Candidate pairs ``(u, v)`` of nodes in ``shared_buckets``, up to three a member.
+
+    A bucket is sorted by ``sketches(node, sketch)``, arrays of ``length``
+    numbers, and each member is paired with the first and with the two before
+    it.  These are all pairs of up to ``SMALL`` nodes, and they connect nodes
+    that are all alike; ``torn_buckets`` tells which buckets need more.  Pairs
+    with fewer than ``least_equal`` equal numbers in their sketches are left out.
     """
     own = F.struct("node", "sketch")
-    small = shared.where(F.col("size") <= CROWD).join(sketches, "node").groupBy("bucket").agg(F.collect_list(own).alias("all"))
-    small = small.select("all", F.posexplode("all").alias("k", "own"))
-    small = small.select("own", F.explode(F.slice("all", F.col("k") + 2, F.lit(CROWD))).alias("other"))
     sorted_bucket = Window.partitionBy("bucket").orderBy("sketch", "node")
     others = F.array(F.first(own).over(sorted_bucket), *(F.lag(own, k).over(sorted_bucket) for k in (1, 2)))
-    large = shared.where(F.col("size") > CROWD).join(sketches, "node").select(own.alias("own"), others.alias("others"))
-    pairs = small.union(large.select("own", F.explode("others").alias("other")))
-    equal = sum((F.col("own.sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
-    pairs = pairs.where((F.col("own.node") != F.col("other.node")) & (equal >= least_equal))
-    return pairs.select(F.least("own.node", "other.node").alias("u"), F.greatest("own.node", "other.node").alias("v")).distinct()
+    rows = shared.join(sketches, "node").select(own.alias("own"), others.alias("others"))
+    return _close(rows.select("own", F.explode("others").alias("other")), length, least_equal)
 
 
 def torn_buckets(shared: DataFrame, known: DataFrame) -> DataFrame:
     """``bucket``, ``size``, ``node`` and ``part`` of large buckets whose nodes are in several of the ``known`` components."""
-    placed = shared.where(F.col("size") > CROWD).join(known, "node", "left")
+    placed = shared.where(F.col("size") > SMALL).join(known, "node", "left")
     placed = placed.select("bucket", "size", "node", F.coalesce("component", "node").alias("part")).repartition("bucket")
     torn = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     return materialize(placed.join(torn.select("bucket"), "bucket"), "torn_buckets")
@@ -115,6 +115,4 @@ def neighbour_pairs(torn: DataFrame, sketches: DataFrame, length: int, least_equ
     own = F.struct("node", "part", "sketch")
     others = F.collect_list(own).over(Window.partitionBy("dealt").orderBy("read", "node").rowsBetween(1, NEIGHBOURS))
     pairs = rows.select(own.alias("own"), others.alias("others")).select("own", F.explode("others").alias("other"))
-    equal = sum((F.col("own.sketch")[k] == F.col("other.sketch")[k]).cast("int") for k in range(length))
-    pairs = pairs.where((F.col("own.part") != F.col("other.part")) & (equal >= least_equal))
-    return pairs.select(F.least("own.node", "other.node").alias("u"), F.greatest("own.node", "other.node").alias("v")).distinct()
+    return _close(pairs.where("own.part <> other.part"), length, least_equal)
