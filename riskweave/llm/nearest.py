@@ -95,11 +95,15 @@ def _compare(nearest: int):
                 continue
             a, b = (np.array(x["embedding"].tolist(), float) for x in (asks, rows))
             a_size, b_size = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
-            most = min(nearest + 1, len(rows))
-            top = np.argpartition(-(a @ b.T) / b_size, most - 1, axis=1)[:, :most]
-            score = (a[:, None, :] * b[top]).sum(axis=2) / (a_size[:, None] * b_size[top])
-            nodes = rows["node"].to_numpy()[top]
-            found.append(pd.DataFrame({"asked": np.repeat(asks["node"], most), "node": nodes.ravel(), "score": score.ravel()}))
+            most, nodes = min(nearest + 1, len(rows)), rows["node"].to_numpy()
+            near = (a @ b.T) / b_size
+            least = np.partition(near, len(rows) - most, axis=1)[:, len(rows) - most]
+            for k, asked in enumerate(asks["node"]):
+                # Of equally near vectors those with the smallest ids count.
+                top = np.flatnonzero(near[k] >= least[k] - 1e-12 * a_size[k])
+                score = (a[k] * b[top]).sum(axis=1) / (a_size[k] * b_size[top])
+                best = np.lexsort((nodes[top], -score))[:most]
+                found.append(pd.DataFrame({"asked": asked, "node": nodes[top][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"asked": [], "node": [], "score": []})
 
     return run

@@ -209,6 +209,14 @@ def test_search_with_copies_ties_and_odd_vectors(spark):
     assert nearest.search(vectors(spark, []), vectors(spark, [])).count() == 0
 
 
+def test_equally_near_vectors_are_ranked_by_id(spark):
+    """Unlike vectors, all at the same distance from the query."""
+    rows = [(0, [1.0] + [0.0] * 40)] + [(i, [1.0] + [float(i == k) for k in range(1, 41)]) for i in range(1, 41)]
+    table = vectors(spark, rows).repartition(4)
+    found = nearest.search(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_search_recall_on_vectors_without_structure(spark):
     draw = np.random.default_rng(6)
     rows = [(i, draw.normal(size=32).tolist()) for i in range(7000)]
