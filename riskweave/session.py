@@ -52,12 +52,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, table_path(df.sparkSession, name))
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; keeps the partitioning."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet table, or return None when nothing was written there yet."""
     from pyspark.errors import AnalysisException

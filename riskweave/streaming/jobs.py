@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.operators.closes import close_rows, merge_day_closes
 from riskweave.plans.params import RunParams
-from riskweave.session import read_if_exists
 from riskweave.sources.quotes import quarantine_quotes, valid_quotes
 from riskweave.sources.tables import QUOTES
 from riskweave.streaming import store
@@ -78,7 +77,7 @@ def panel_stream(spark: SparkSession, source: str, path: str, checkpoint_dir: st
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A keyed table without its bucket column (empty if nothing was written)."""
-    t = read_if_exists(spark, path, schema)
+    t = store.read_keyed(spark, path, schema)
     if t is None:
         t = spark.createDataFrame([], schema)
     return t.drop("bucket")

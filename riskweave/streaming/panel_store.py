@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import series
 from riskweave.plans.params import RunParams
-from riskweave.session import read_if_exists
 from riskweave.sources.quotes import is_finite
 from riskweave.streaming import store
 
@@ -79,15 +78,15 @@ class PanelStore:
             store.replace_buckets(parts, self.table("pnl_parts"))
 
     def panel(self) -> DataFrame:
-        t = read_if_exists(self.spark, self.table("panel"), PANEL)
+        t = store.read_keyed(self.spark, self.table("panel"), PANEL)
         return t.drop("bucket") if t is not None else self.spark.createDataFrame([], PANEL).drop("bucket")
 
     def returns(self) -> DataFrame:
-        t = read_if_exists(self.spark, self.table("returns"), RETURNS)
+        t = store.read_keyed(self.spark, self.table("returns"), RETURNS)
         return t.drop("bucket") if t is not None else self.spark.createDataFrame([], RETURNS).drop("bucket")
 
     def portfolio_pnl(self) -> DataFrame:
-        t = read_if_exists(self.spark, self.table("pnl_parts"), PNL_PARTS)
+        t = store.read_keyed(self.spark, self.table("pnl_parts"), PNL_PARTS)
         if t is None:
             return self.spark.createDataFrame([], "date date, pnl double")
         return t.groupBy("date").agg(F.sum("pnl").alias("pnl"))

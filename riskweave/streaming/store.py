@@ -4,9 +4,13 @@ A table is Parquet partitioned by ``bucket``.  An update reads only the
 buckets its new rows touch, merges them with a reduction that is
 associative, commutative and idempotent, and rewrites just those buckets
 with dynamic partition overwrite.  Replaying a batch therefore changes
-nothing, and a batch interrupted before its commit leaves the old buckets in
-place.  The merged rows are checkpointed (into the shared work folder)
-before the write, which cuts their lineage to the table being replaced.
+nothing.
+
+The new buckets are first written in full beside the table, and a one-row
+record says that they are complete.  A run that is stopped while it replaces
+the old buckets may leave some of them missing; whoever uses the table next
+finds the record and replaces them all again.  A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -16,9 +20,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.session import checkpoint, read_if_exists
+from riskweave.session import read_if_exists
 
 BUCKETS = 64
+#: States of a step, in the order that they are reached and sorted.
+COMPLETE, REPLACED = "complete", "replaced"
+STEPS = "step bigint, state string"
 
 
 def bucket_of(key: str | Column, buckets: int = BUCKETS) -> Column:
@@ -31,9 +38,40 @@ def touched_buckets(rows: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in rows.select("bucket").distinct().collect())
 
 
+def _log(spark: SparkSession, path: str, step: int, state: str) -> None:
+    spark.createDataFrame([(step, state)], STEPS).coalesce(1).write.mode("append").parquet(f"{path}_steps")
+
+
+def _last_step(spark: SparkSession, path: str) -> tuple[int, str]:
+    log = read_if_exists(spark, f"{path}_steps", STEPS)
+    last = log.agg(F.max(F.struct("step", "state")).alias("last")).first()["last"] if log is not None else None
+    return (last.step, last.state) if last else (0, REPLACED)
+
+
+def _swap(spark: SparkSession, path: str, step: int) -> None:
+    """Puts the complete new buckets of a step in the place of the old ones."""
+    spark.read.parquet(f"{path}_next").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket").parquet(path)
+    _log(spark, path, step, REPLACED)
+
+
+def finish_update(spark: SparkSession, path: str) -> int:
+    """Completes an update of the table that was stopped half-way; returns the number of its last step."""
+    step, state = _last_step(spark, path)
+    if state == COMPLETE:
+        _swap(spark, path, step)
+    return step
+
+
+def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """All rows of a keyed table, or None for a new one."""
+    finish_update(spark, path)
+    return read_if_exists(spark, path, schema)
+
+
 def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]) -> DataFrame | None:
     """Rows of the given buckets (partition-pruned), or None for a new table."""
-    table = read_if_exists(spark, path, schema)
+    table = read_keyed(spark, path, schema)
     if table is None:
         return None
     return table.where(F.col("bucket").isin(buckets))
@@ -41,8 +79,11 @@ def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]
 
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Rewrite exactly the buckets present in ``df``."""
-    checkpoint(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(path)
+    spark = df.sparkSession
+    step = finish_update(spark, path) + 1
+    df.write.mode("overwrite").parquet(f"{path}_next")
+    _log(spark, path, step, COMPLETE)
+    _swap(spark, path, step)
 
 
 def upsert(spark: SparkSession, path: str, schema: str, rows: DataFrame,

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators.closes import close_rows, merge_day_closes
 from riskweave.plans.params import RunParams
 from riskweave.sources.tables import MarketData
 from riskweave.streaming import jobs as streams
+from riskweave.streaming import store
 from riskweave.streaming.incremental import run_update
 from riskweave.streaming.panel_store import PanelStore
 from riskweave.operators import series
@@ -72,3 +74,24 @@ def test_incremental_runs_equal_batch_and_rerun_adds_nothing(spark):
     assert run_update(spark, quotes, path, PARAMS) == last
     got = PanelStore(spark, path, PARAMS).panel()
     assert sorted(got.collect()) == sorted(_batch_panel(quotes).select(*got.columns).collect())
+
+
+def test_update_stopped_while_it_replaces_buckets_is_completed(spark, tmp_path, monkeypatch):
+    table, schema = f"{tmp_path}/closes", "id bigint, value double, bucket int"
+    rows = lambda value: spark.range(40).select("id", F.lit(value).alias("value"), store.bucket_of("id", 4).alias("bucket"))
+    newest = lambda df: df.groupBy("bucket", "id").agg(F.max("value").alias("value"))
+    store.upsert(spark, table, schema, rows(1.0), newest)
+
+    def stopped(session, path, step):
+        """Old buckets are gone, and only one of the new ones is in place."""
+        session.read.parquet(f"{path}_next").where("bucket = 1").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_swap", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(spark, table, schema, rows(2.0), newest)
+    assert spark.read.parquet(table).count() < 40
+    assert {(r.id, r.value) for r in store.read_keyed(spark, table, schema).collect()} == {(i, 2.0) for i in range(40)}
+    store.upsert(spark, table, schema, rows(3.0).where("id < 3"), newest)
+    assert store.read_keyed(spark, table, schema).agg(F.sum("value")).first()[0] == 3 * 3.0 + 37 * 2.0
