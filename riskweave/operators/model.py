@@ -202,6 +202,20 @@ def exposures(holdings: DataFrame, loadings: DataFrame, n_terms: int,
     )
 
 
+def tail_contributions(holdings: DataFrame, loadings: DataFrame, tail_features: list[float], var: float, cvar: float) -> DataFrame:
+    """What each holding adds to the value at risk.
+
+    P&L is linear in the features, so a holding's mean over the tail scenarios
+    is its P&L at their mean features.  ``tail_pnl`` sums to ``cvar``, ``share``
+    to 1 and ``contribution`` to ``var``.  Holdings without loadings have nulls.
+    """
+    mean = F.get(F.lit(tail_features).cast("array<double>"), F.col("term"))
+    unit = loadings.groupBy("instrument_id").agg(F.sum(F.col("weight") * mean).alias("unit_pnl"))
+    held = holdings.join(unit, "instrument_id", "left").withColumn("tail_pnl", F.col("quantity") * F.col("unit_pnl"))
+    held = held.withColumn("share", F.col("tail_pnl") / F.nullif(F.lit(float(cvar)), F.lit(0.0)))
+    return held.select("instrument_id", "tail_pnl", "share", (F.col("share") * F.lit(float(var))).alias("contribution"))
+
+
 def exposure_vector(exposure: DataFrame, n_terms: int) -> list[float]:
     """A single portfolio's exposures as a list (3K+1 numbers)."""
     vec = [0.0] * n_terms

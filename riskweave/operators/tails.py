@@ -112,6 +112,19 @@ def value_at_risk(pnl: DataFrame, alpha: float = 0.05, value: str = "pnl") -> Da
     return measured.unionByName(empty).orderBy("_o").limit(1).drop("_o")
 
 
+def tail_scenarios(pnl: DataFrame, alpha: float) -> DataFrame:
+    """The ``scenario_id`` of exactly the ``k`` smallest values; of equal ones the smaller ids count."""
+    measured = value_at_risk(pnl, alpha).first()
+    if not measured["n"]:
+        return pnl.select("scenario_id").limit(0)
+    below, equal = (pnl.where(test).select("scenario_id") for test in (F.col("pnl") < measured["var"], F.col("pnl") == measured["var"]))
+    wanted, found = measured["k"] - below.count(), equal.count()
+    if wanted < found:
+        last = value_at_risk(equal, wanted / found, "scenario_id").first()["var"]
+        equal = equal.where(F.col("scenario_id") <= last)
+    return below.union(equal)
+
+
 def ranked_tail(df: DataFrame, keys: list[str], value: str, alpha: float) -> DataFrame:
     """Per group ``(n, var, cvar)`` by ranking whole groups.
 

@@ -296,6 +296,11 @@ def conditional_var(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root).tail().select("n", "k", "cvar")
 
 
+def var_contribution_by_instrument(spark: SparkSession, root: str) -> DataFrame:
+    """Where the standard portfolio's risk sits: each holding's part of its VaR."""
+    return _report(spark, root).contributions()
+
+
 def scenario_pnl_histogram(spark: SparkSession, root: str) -> DataFrame:
     pnl = _report(spark, root).scenario_pnl.withColumn("_all", F.lit(0))
     return stats.histogram(pnl, ["_all"], "pnl", PNL_HISTOGRAM_BINS).drop("_all")

@@ -156,6 +156,13 @@ class Report:
     def var(self) -> float | None:
         return self.tail_row["var"]
 
+    def contributions(self) -> DataFrame:
+        """Each holding's part of the value at risk."""
+        features = model.featurize(self.scenarios(), self.h.n_factors, keep=("scenario_id",))
+        tail = features.join(tails.tail_scenarios(self.scenario_pnl, self.p.alpha), "scenario_id", "left_semi")
+        means = tail.agg(*(F.avg(f"x{j}") for j in range(self.h.n_terms))).first()
+        return model.tail_contributions(self.holdings, self.h.loadings, list(means), self.var, self.tail_row["cvar"])
+
     def replicates(self) -> DataFrame:
         return bootstrap.bootstrap_replicates(self.scenario_pnl, self.p.replicates, self.p.seed, self.p.alpha)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskweave.functions.hashing import poisson1_cdf_table
-from riskweave.operators import backtest, bootstrap
+from riskweave.operators import backtest, bootstrap, tails
 from riskweave.plans.params import RunParams
 from riskweave.plans.pipeline import History, Report
 from riskweave.sources.tables import MarketData
@@ -117,3 +117,32 @@ def test_interval_reads_sorted_replicates(spark):
     stats = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "replicate int, var double")
     r = bootstrap.bootstrap_interval(stats, "var", 100, 0.05).first()
     assert (r.var_lo, r.var_hi) == (2.0, 99.0)
+
+
+def test_contributions_sum_to_the_value_at_risk(spark, chain):
+    _, rep = chain
+    pnl = sorted((r.pnl, r.scenario_id) for r in rep.scenario_pnl.collect())
+    tail = {s for _, s in pnl[: rep.tail_row["k"]]}
+    factors = [np.array(r[1:]) for r in rep.scenarios().select("scenario_id", "f0", "f1", "f2", "f3").collect() if r[0] in tail]
+    terms = [np.concatenate([[1.0], f * abs(f), np.sign(f) * np.sqrt(abs(f)), f]) for f in factors]
+    weights = {}
+    for r in rep.h.loadings.collect():
+        weights.setdefault(r.instrument_id, {})[r.term] = r.weight
+    found = {r.instrument_id: r for r in rep.contributions().collect()}
+    held = {r.instrument_id: r.quantity for r in rep.holdings.collect()}
+    assert found.keys() == held.keys()
+    for i, row in found.items():
+        if i not in weights:
+            assert row.tail_pnl is row.share is row.contribution is None
+            continue
+        own = np.array([weights[i][t] for t in range(13)])
+        assert row.tail_pnl == pytest.approx(held[i] * np.mean([own @ x for x in terms]), rel=1e-6, abs=1e-7)
+    total = lambda name: sum(r[name] or 0.0 for r in found.values())
+    assert total("tail_pnl") == pytest.approx(rep.tail_row["cvar"]) and total("share") == pytest.approx(1)
+    assert total("contribution") == pytest.approx(rep.var)
+
+
+def test_tail_scenarios_of_equal_values_have_the_smallest_ids(spark):
+    pnl = spark.createDataFrame([(i, -1.0 if i == 90 else float(i % 2)) for i in range(100)], "scenario_id long, pnl double").repartition(4)
+    assert sorted(r[0] for r in tails.tail_scenarios(pnl, 0.05).collect()) == [0, 2, 4, 6, 90]
+    assert tails.tail_scenarios(pnl.limit(0), 0.05).count() == 0
