@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.special import chi2_sf_1dof
@@ -42,6 +42,21 @@ def count_breaches(pnl: DataFrame, var: float | None) -> DataFrame:
     )
 
 
+def walk_forward(pnl: DataFrame, group: tuple[str, ...], window: int, horizon: int, alpha: float) -> DataFrame:
+    """Each period's P&L beside the VaR that was known when the period began.
+
+    A P&L covers ``horizon`` panel days, so its ``forecast`` is taken from the
+    ``window`` P&L values that had ended by then: their k-th smallest, with
+    ``k = max(round(window * alpha), 1)``.  Periods without a full window are
+    left out.  A row sorts ``window`` values, however long the history is.
+    """
+    rank = max(round(window * alpha), 1)
+    known = Window.partitionBy(*group).orderBy("date").rowsBetween(-(window + horizon - 2), -(horizon - 1))
+    past = pnl.select(*group, "date", "pnl", F.collect_list("pnl").over(known).alias("past"))
+    full = past.where(F.size("past") == window)
+    return full.select(*group, "date", "pnl", F.array_sort("past")[rank - 1].alias("forecast"))
+
+
 def breach_dates(pnl: DataFrame, var: float | None) -> DataFrame:
     """Dates with pnl strictly below VaR and the shortfall ``var - pnl``."""
     v = F.lit(var).cast("double")

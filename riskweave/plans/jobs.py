@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators import backtest, bootstrap, checks, closes, model, positions, series, stats, tails
+from riskweave.operators import backtest, bootstrap, checks, closes, model, positions, replay, series, stats, tails
 from riskweave.plans import batch, fitted
 from riskweave.plans.params import RunParams
 from riskweave.plans.pipeline import History, Report
@@ -27,6 +27,7 @@ PNL_HISTOGRAM_BINS = 10
 DENSITY_POINTS = 100
 LARGE_SCENARIO_COUNT = 100_000_000
 APPROX_RANK_ERROR = 0.001
+FORECAST_WINDOW = 250
 
 
 def _history(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> History:
@@ -277,6 +278,36 @@ def tail_risk_by_portfolio(spark: SparkSession, root: str) -> DataFrame:
         "var", "cvar")
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Kupiec test of every portfolio snapshot against forecasts made before each period."""
+    d = MarketData(spark, root)
+    group = ("portfolio_id", "as_of")
+    latest = positions.latest_positions(d.positions)
+    pnl = backtest.portfolio_pnl(History(d, DEFAULT).returns, latest, group)
+    tested = backtest.walk_forward(pnl, group, FORECAST_WINDOW, DEFAULT.horizon, DEFAULT.alpha)
+    counts = tested.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("periods"), F.count_if(F.col("pnl") < F.col("forecast")).alias("failures"))
+    counts = latest.select(*group).distinct().join(counts, [*group], "left").fillna(0, ["periods", "failures"])
+    return counts.select(*group, "periods", "failures",
+                         *backtest.kupiec_columns(F.col("periods"), F.col("failures"), F.lit(DEFAULT.alpha)))
+
+
+def _day_closes(data: MarketData) -> DataFrame:
+    return closes.merge_day_closes(None, closes.close_rows(data.quotes))
+
+
+def stress_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What every portfolio snapshot would have gained or lost in each stress window."""
+    d = MarketData(spark, root)
+    return replay.stress_replay(positions.latest_positions(d.positions), _day_closes(d), d.stress_windows)
+
+
+def explain_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each portfolio's change between snapshots came from prices and from trades."""
+    d = MarketData(spark, root)
+    return replay.explain_changes(positions.latest_positions(d.positions), _day_closes(d))
+
+
 # Scenarios and tail measures ------------------------------------------------
 
 def normal_scenarios(spark: SparkSession, root: str) -> DataFrame:

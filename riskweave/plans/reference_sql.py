@@ -320,3 +320,81 @@ PORTFOLIO_TAIL_RISK = f"""
     FROM (SELECT DISTINCT portfolio_id, as_of FROM lp) s
     LEFT JOIN m USING (portfolio_id, as_of)
 """
+
+WALK_FORWARD = f"""
+    WITH lp AS ({LATEST_POSITIONS}),
+    pnl AS (
+        SELECT p.portfolio_id, p.as_of, r.date, sum(coalesce(p.quantity, 0) * r.ret) AS pnl
+        FROM ({HORIZON_RETURNS}) r JOIN lp p ON p.instrument_id = r.instrument_id
+        GROUP BY ALL),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY portfolio_id, as_of ORDER BY date) - 1 AS i FROM pnl),
+    forecast AS (
+        SELECT a.portfolio_id, a.as_of, a.i, any_value(a.pnl) AS pnl, list_sort(list(b.pnl))[12] AS var
+        FROM placed a JOIN placed b
+          ON a.portfolio_id = b.portfolio_id AND a.as_of = b.as_of AND b.i BETWEEN a.i - 258 AND a.i - 9
+        WHERE a.i >= 258 GROUP BY ALL),
+    counted AS (
+        SELECT portfolio_id, as_of, count(*) AS periods, count(*) FILTER (pnl < var) AS failures
+        FROM forecast GROUP BY ALL)
+    SELECT s.portfolio_id, s.as_of, coalesce(periods, 0) AS periods, coalesce(failures, 0) AS failures
+    FROM (SELECT DISTINCT portfolio_id, as_of FROM lp) s LEFT JOIN counted USING (portfolio_id, as_of)
+"""
+
+STRESS_REPLAY = f"""
+    WITH lp AS ({LATEST_POSITIONS}),
+    closes AS ({DAY_CLOSES}),
+    opening AS (
+        SELECT w.*, c.instrument_id, max_by(c.value, c.trade_date) AS base
+        FROM stress_windows w JOIN closes c ON c.trade_date <= w.start_date
+        WHERE EXISTS (FROM closes l WHERE l.instrument_id = c.instrument_id
+                      AND l.trade_date > w.start_date AND l.trade_date < w.end_date)
+        GROUP BY ALL),
+    days AS (
+        SELECT stress_name, unnest(range(start_date, end_date, INTERVAL 1 DAY))::DATE AS day FROM stress_windows),
+    moves AS (
+        SELECT o.instrument_id, o.stress_name, o.day, c.value - o.base AS move
+        FROM (SELECT * FROM opening JOIN days USING (stress_name) WHERE isodow(day) <= 5) o
+        ASOF JOIN closes c ON o.instrument_id = c.instrument_id AND o.day >= c.trade_date),
+    pnl AS (
+        SELECT portfolio_id, as_of, stress_name, day, sum(coalesce(quantity, 0) * move) AS pnl
+        FROM lp JOIN moves USING (instrument_id) GROUP BY ALL),
+    measured AS (
+        SELECT portfolio_id, as_of, stress_name, max_by(pnl, day) AS final_pnl, min(pnl) AS worst_pnl
+        FROM pnl GROUP BY ALL),
+    counted AS (
+        SELECT portfolio_id, as_of, w.stress_name, count(o.instrument_id) AS covered,
+               count(*) - count(o.instrument_id) AS uncovered
+        FROM lp CROSS JOIN stress_windows w
+        LEFT JOIN opening o ON o.instrument_id = lp.instrument_id AND o.stress_name = w.stress_name
+        GROUP BY ALL)
+    SELECT * FROM counted LEFT JOIN measured USING (portfolio_id, as_of, stress_name)
+"""
+
+SNAPSHOT_CHANGES = f"""
+    WITH lp AS ({LATEST_POSITIONS}),
+    closes AS ({DAY_CLOSES}),
+    pairs AS (
+        SELECT * FROM (
+            SELECT portfolio_id, as_of AS from_date,
+                   lead(as_of) OVER (PARTITION BY portfolio_id ORDER BY as_of) AS to_date
+            FROM (SELECT DISTINCT portfolio_id, as_of FROM lp))
+        WHERE to_date IS NOT NULL),
+    held AS (
+        SELECT p.*, l.instrument_id,
+               coalesce(sum(quantity) FILTER (as_of = from_date), 0) AS q0,
+               coalesce(sum(quantity) FILTER (as_of = to_date), 0) AS q1
+        FROM pairs p JOIN lp l ON l.portfolio_id = p.portfolio_id AND l.as_of IN (p.from_date, p.to_date)
+        GROUP BY ALL),
+    valued AS (
+        SELECT h.*, coalesce(a.value, f.value) AS v0, coalesce(b.value, f.value) AS v1
+        FROM held h
+        ASOF LEFT JOIN closes a ON a.instrument_id = h.instrument_id AND a.trade_date <= h.from_date
+        ASOF LEFT JOIN closes b ON b.instrument_id = h.instrument_id AND b.trade_date <= h.to_date
+        LEFT JOIN (SELECT instrument_id, min_by(value, trade_date) AS value FROM closes GROUP BY ALL) f
+          ON f.instrument_id = h.instrument_id)
+    SELECT portfolio_id, from_date, to_date, coalesce(sum(q0 * v0), 0) AS start_value,
+           coalesce(sum(q0 * (v1 - v0)), 0) AS price_pnl, coalesce(sum((q1 - q0) * v1), 0) AS trade_value,
+           coalesce(sum(q1 * v1), 0) AS end_value, count(*) FILTER (v1 IS NULL) AS unpriced
+    FROM valued GROUP BY ALL
+"""

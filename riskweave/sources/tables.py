@@ -35,6 +35,7 @@ RISK_RUNS = (
     "alpha double, replicates int, ci_p double, sampler string, "
     "requested_at timestamp_ntz"
 )
+STRESS_WINDOWS = "stress_name string, start_date date, end_date date"
 
 SCHEMAS = {
     "quotes": QUOTES,
@@ -43,6 +44,7 @@ SCHEMAS = {
     "factor_quotes": FACTOR_QUOTES,
     "factor_names": FACTOR_NAMES,
     "risk_runs": RISK_RUNS,
+    "stress_windows": STRESS_WINDOWS,
 }
 
 
@@ -84,3 +86,7 @@ class MarketData:
     @property
     def risk_runs(self) -> DataFrame:
         return self.table("risk_runs")
+
+    @property
+    def stress_windows(self) -> DataFrame:
+        return self.table("stress_windows")

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("quotes", "instruments", "positions", "factor_quotes", "factor_names", "risk_runs")
+TABLES = ("quotes", "instruments", "positions", "factor_quotes", "factor_names", "risk_runs", "stress_windows")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

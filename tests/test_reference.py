@@ -41,6 +41,9 @@ CASES = [
     (jobs.portfolio_pnl, R.PORTFOLIO_PNL),
     (jobs.tail_risk_by_instrument, R.INSTRUMENT_TAIL_RISK),
     (jobs.tail_risk_by_portfolio, R.PORTFOLIO_TAIL_RISK),
+    (jobs.walk_forward_backtest, R.WALK_FORWARD),
+    (jobs.stress_replay, R.STRESS_REPLAY),
+    (jobs.explain_pnl, R.SNAPSHOT_CHANGES),
 ]
 
 
