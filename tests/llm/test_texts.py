@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from riskweave.llm import licences, nearest, quality, similar_lines, toxicity
@@ -167,17 +168,38 @@ def test_insults_are_learned_and_weighed_in_their_clause(spark, docs):
     model = toxicity.fit(table, labels)
     found = table.where("doc_id >= 200").select("doc_id", model.score(F.col("text")).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.doc_id % 4 == 0) for r in found)
-    known = toxicity.Insults(model.learned)
-    assert known["zorgling"] > 0 and known["river"] == 0
-    weigh = lambda text: toxicity.clause_weight(text.split(), known)
-    assert weigh("you are a blipwit") > weigh("a blipwit") > weigh("he wrote a blipwit") / toxicity.TARGET_FACTOR
+    known = toxicity.Lexicon(model.learned)
+    assert known["zorgling"][0] == "insult" and known["river"] == "word"
+    weigh = lambda text: toxicity.grammar(model.threat).run(known[w] for w in text.split())[1]
+    assert weigh("you are a blipwit") > weigh("a blipwit") > weigh("they wrote of a blipwit") > 0
+    assert weigh("blipwit that you are") > weigh("a blipwit")
     assert weigh("you are not a blipwit") < weigh("you are a blipwit")
     assert weigh("we will hurt you") > 0 == weigh("it may hurt")
+    harmless = ["You can kill the process and burn the image to a disk.", "We will shoot a film and hang your picture.",
+                "I will tell you how to kill a task."]
+    threats = ["We will kill you and burn your house.", "Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."]
+    scores = lambda texts: model.scores(pd.Series(texts), known)
+    assert (scores(harmless + [t * 20 for t in harmless]) < 0.5).all()
+    assert (scores(threats) > 0.5).all()
+    assert (scores(["They said we will kill you.", "We will not kill you."]) < 0.5).all()
+
+
+def test_composed_grammar_equals_its_parts_in_sequence():
+    draw = random.Random(8)
+    for _ in range(300):
+        clause = draw.choices(toxicity.ALPHABET[:12], k=12) + draw.choices(toxicity.ALPHABET, k=6)
+        draw.shuffle(clause)
+        symbols, total = clause, 0.0
+        for part in toxicity.parts(7.0):
+            symbols, weight = part.run(symbols)
+            total += weight
+        written, composed = toxicity.grammar(7.0).run(clause)
+        assert written == symbols and composed == pytest.approx(total)
 
 
 def test_toxicity_without_labels(spark, docs):
     model = toxicity.fit(docs([(1, None)]), spark.createDataFrame([], "doc_id long, toxic int"))
-    scores = model.scores(pd.Series([None, "", "a calm text"]), toxicity.Insults({}))
+    scores = model.scores(pd.Series([None, "", "a calm text"]), toxicity.Lexicon({}))
     assert (scores < 0.5).all()
 
 
