@@ -167,32 +167,31 @@ class Lexicon(dict):
 
 @dataclass
 class ToxicityModel:
-    """Learned insults, the weight of a threat and the logistic weights of a document's clauses."""
+    """Learned insults, the weight of a threat and the logistic weights of a document's matched clauses."""
 
     learned: dict[str, float] = field(default_factory=dict)
-    weights: tuple[float, ...] = (-4.0, 1.0, 1.0)
+    weights: tuple[float, float] = (-4.0, 2.0)
 
     @property
     def threat(self) -> float:
-        intercept, *slopes = self.weights
-        return THREAT_MARGIN * float(np.expm1(min(max(-intercept, 0.1) / sum(slopes), 50.0)))
+        intercept, slope = self.weights
+        return THREAT_MARGIN * float(np.expm1(min(max(-intercept, 0.1) / slope, 50.0)))
 
-    def describe(self, text: str, lexicon: Lexicon) -> tuple[float, float]:
-        """The heaviest clause and all clauses together, on logarithmic scales."""
+    def describe(self, text: str, lexicon: Lexicon) -> float:
+        """Weight of all matched clauses together, on a logarithmic scale."""
         lower = text.lower()
         telling = {w for w in set(WORD.findall(lower)) if lexicon[w] == "violent" or lexicon[w] in INSULTS}
         if not telling:
-            return 0.0, 0.0
+            return 0.0
         machine = grammar(self.threat)
         clauses = [WORD.findall(c) for c in CLAUSE.split(lower)]
-        found = [machine.run(map(lexicon.__getitem__, c))[1] for c in clauses if not telling.isdisjoint(c)]
-        return float(np.log1p(max(found))), float(np.log1p(sum(found)))
+        return float(np.log1p(sum(machine.run(map(lexicon.__getitem__, c))[1] for c in clauses if not telling.isdisjoint(c))))
 
     def scores(self, texts: pd.Series, lexicon: Lexicon) -> np.ndarray:
         if not len(texts):
             return np.zeros(0)
         found = np.array([self.describe(t or "", lexicon) for t in texts])
-        return 1 / (1 + np.exp(-np.clip(self.weights[0] + found @ np.array(self.weights[1:]), -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.weights[0] + found * self.weights[1], -50, 50)))
 
     def score(self, text: Column) -> Column:
         """Toxicity from 0 to 1; a null text counts as empty."""
@@ -233,24 +232,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     At most ``SAMPLE_DOCS`` labelled documents are used, drawn by the hash of
     ``doc_id``.  Without labels of both kinds only threats count.  More insults never
-    make a document less toxic: a slope that comes out negative is left out.
+    make a document less toxic: without a positive slope the given weights stay.
     """
     some = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
     sample = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "text", "toxic")
     model = ToxicityModel(learn_insults(sample))
     lexicon = Lexicon(model.learned)
-    describe = F.pandas_udf(lambda texts: pd.Series([model.describe(t or "", lexicon) for t in texts]), "array<double>")
+    describe = F.pandas_udf(lambda texts: pd.Series([model.describe(t or "", lexicon) for t in texts]), "double")
     found = sample.select("doc_id", "toxic", describe("text").alias("x")).toPandas().sort_values("doc_id")
     toxic = found["toxic"].to_numpy(float)
     if 0 < toxic.sum() < len(toxic):
-        rows = np.column_stack([np.ones(len(found)), np.array(found["x"].tolist())])
-        for used in ([0, 1, 2], [0, 1], [0, 2]):
-            weights = np.zeros(3)
-            weights[used] = _logistic(rows[:, used], toxic)
-            if (weights[1:] >= 0).all() and weights[1:].any():
-                model.weights = tuple(weights.tolist())
-                break
+        intercept, slope = _logistic(np.column_stack([np.ones(len(found)), found["x"]]), toxic).tolist()
+        if slope > 0:
+            model.weights = intercept, slope
     return model
 
 
