@@ -7,6 +7,8 @@ from pathlib import Path
 
 #: What follows this line is advice on using the licence, and often left out.
 LAST_TERM = "END OF TERMS AND CONDITIONS"
+#: Begins a last line that is often left out.
+REFERENCE = "For more information, please refer to"
 
 DISCLAIMER_BSD = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
@@ -145,3 +147,5 @@ for _path in sorted(Path(__file__).with_name("licence_files").glob("*.txt")):
     if LAST_TERM in _text:
         _terms = _text[: _text.index(LAST_TERM)]
         LICENCES += [(_path.stem, _terms), (_path.stem, _terms + LAST_TERM)]
+    if REFERENCE in _text:
+        LICENCES.append((_path.stem, _text[: _text.index(REFERENCE)]))

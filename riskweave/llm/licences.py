@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskweave.llm.licence_texts import LICENCES
 from riskweave.llm.rows import texts
 
-#: Every known licence text and notice has one of these, in any spelling.
-MARKERS = "(?i)licen[cs]e|permission|public domain|creative commons"
+#: The canonical form of every known text and notice has one of these, so a text
+#: without any of them can't match.
+MARKERS = r"(?i)licen[cs]e|permission|redistribution|public[^\p{L}\p{N}]+domain|creative[^\p{L}\p{N}]+commons"
 #: "Copyright" with a sign, year or name after it, or a sign with a year, up to the end
 #: of the line or the licence's own words.  "Copyright notice" and the like stay.
 COPYRIGHT_STATEMENT = (
@@ -24,6 +25,12 @@ HEADING = (
     r"^(?:the )?(?:mit|expat|isc|0bsd|(?:new |modified |revised |simplified )?bsd(?: zero clause| [023] clause)?|[23] clause bsd)"
     r"(?: (?:new|revised|modified|simplified|or))* license(?: (?:mit|expat|isc|0bsd|bsd(?: [023] clause)?))? (?=permission |redistribution )"
 )
+HEADING += r"|^(?:the )?zlib(?: libpng)? license (?=this software )|^boost software license version 1 0 august 17th 2003 (?=permission )"
+#: A number or letter before a list item, at the start of a line or after a clause.
+LIST_MARK = r"(?m)(?:^[^\p{L}\p{N}\n]*|(?<=[.:;]\s)\(?)(?:\d{1,2}|[a-z])[.)](?=\s+\p{Lu})"
+#: BSD's third clause in canonical form, which may name the holder.
+NAMED_HOLDER = r"neither the names? of (?:\S+ ){1,15}?nor the names of (?:its |their |any |other )*contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 #: A line without letters and digits; in source files it may hold comment signs.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 #: Spellings that licence guidelines treat as equal, each with its canonical form.
@@ -36,8 +43,10 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "authorisation": "authorization",
     "authorised": "authorized",
+    "and or": "and",
     "copyright owner": "copyright holder",
-    "copyright owners": "copyright holders",
+    "copyright owners": "copyright holder",
+    "copyright holders": "copyright holder",
     "favour": "favor",
     "favourite": "favorite",
     "fulfil": "fulfill",
@@ -64,12 +73,14 @@ SPELLINGS = {
 
 
 def canonical(text: Column) -> Column:
-    """Text without case, punctuation, heading, copyright statements or variant spellings."""
-    bare = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_STATEMENT, " "), RIGHTS_RESERVED, " "))
+    """Text without case, punctuation, list marks, heading, copyright statements or variant spellings."""
+    for left_out in (COPYRIGHT_STATEMENT, RIGHTS_RESERVED, LIST_MARK):
+        text = F.regexp_replace(text, left_out, " ")
+    bare = F.lower(text)
     bare = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         bare = F.replace(bare, F.lit(f" {variant.replace('-', ' ')} "), F.lit(f" {usual} "))
-    return F.regexp_replace(F.trim(bare), HEADING, "")
+    return F.regexp_replace(F.regexp_replace(F.trim(bare), HEADING, ""), NAMED_HOLDER, ANY_HOLDER)
 
 
 def known_digests(known: DataFrame) -> DataFrame:

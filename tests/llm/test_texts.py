@@ -40,6 +40,31 @@ def test_every_known_licence_has_a_marker_and_is_found(docs):
     assert {r.doc_id: r.licence_id for r in rows} == {i: name for i, (name, _) in enumerate(LICENCES)}
 
 
+def test_canonical_forms_of_known_licences_keep_a_marker(spark):
+    known = spark.createDataFrame(LICENCES, "licence_id string, text string")
+    assert known.where(~licences.canonical(F.col("text")).rlike(licences.MARKERS)).count() == 0
+
+
+def test_short_licences_with_other_marks_holders_and_words(docs):
+    known = {name: text for name, text in reversed(LICENCES)}
+    bare = lambda name: known[name].split("License", 1)[1].strip()
+    bullets = bare("BSD-2-Clause").replace("1. R", "  * R").replace("2. R", "  * R")
+    # The holders are made up for the test.
+    named = bare("BSD-3-Clause").replace("name of the copyright holder", "name of Some Body, Inc.").replace("3. N", "(c) N")
+    texts = {
+        bare("BSD-2-Clause"): "BSD-2-Clause",
+        bullets: "BSD-2-Clause",
+        " ".join(bare("BSD-2-Clause").split()): "BSD-2-Clause",
+        "Copyright (c) 2020, Some Body\n\n" + named: "BSD-3-Clause",
+        bare("ISC").replace("and/or", "and"): "ISC",
+        "zlib License\n\n(C) 2020 Some Body\n\n" + known["Zlib"]: "Zlib",
+        known["BSL-1.0"].split("2003", 1)[1]: "BSL-1.0",
+        bare("BSD-2-Clause").replace("binary form must", "binary form may"): None,
+    }
+    rows = {r.doc_id: r.licence_id for r in licences.scan(docs(list(enumerate(texts)))).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_licences_in_usual_layouts(docs):
     known = dict(reversed(LICENCES))
     mit, isc = (known[name].split("License", 1)[1].strip() for name in ("MIT", "ISC"))
