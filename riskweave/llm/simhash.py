@@ -75,7 +75,8 @@ def close_pairs(fps: DataFrame, max_bits: int = 4) -> DataFrame:
     cuts = [64 * k // parts for k in range(parts + 1)]
     entries = F.concat(*(_entries(k, low, high) for k, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))))
     table = fps.select("node", "fp", F.explode(entries).alias("e")).select("node", "fp", "e.*")
-    a, b = table.alias("a"), table.alias("b")
+    # Spark sizes a table as if it weren't exploded, and would send this one to every executor.
+    a, b = table.alias("a"), table.alias("b").hint("merge")
     other = F.col("a.own").bitwiseXOR(F.col("b.own")).bitwiseXOR(F.col("a.value"))
     once = F.when(F.col("a.own") == F.col("b.own"), F.col("a.value") == F.col("a.own")).otherwise(F.col("a.value") <= other)
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits

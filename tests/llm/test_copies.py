@@ -1,6 +1,8 @@
 """Exact copies, near duplicates and connected components against brute force."""
 
+import contextlib
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -10,6 +12,7 @@ import xxhash
 from riskweave.llm.components import components
 from riskweave.llm.exact_copies import exact_copies, golomb_decode, golomb_encode
 from riskweave.llm.simhash import close_pairs, fingerprint, near_duplicates
+from riskweave.session import materialize
 
 WORDS = "river stone cloud market paper window seven garden yellow silent orbit copper".split()
 
@@ -78,6 +81,14 @@ def test_close_pairs_find_every_pair_once(spark, bits):
     assert len(found) == len(want) and set(found) == want
 
 
+def test_close_pairs_send_no_table_through_the_driver(spark):
+    """The table of all entries is many times larger than that of the fingerprints, however small that looks."""
+    prints = materialize(spark.range(50).selectExpr("id AS node", "xxhash64(id) AS fp"), "prints")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        close_pairs(prints).explain()
+    assert "SortMergeJoin" in plan.getvalue() and "BroadcastExchange" not in plan.getvalue()
+
+
 def test_near_duplicates_match_brute_force(docs):
     rows = odd_texts()
     prints = {i: fingerprint(t or "", 4) for i, t in rows}
