@@ -24,12 +24,15 @@ from riskweave.streaming.panel_store import PanelStore
 CLOSES = "instrument_id bigint, trade_date date, value double, seq bigint, received_at timestamp_ntz, bucket int"
 OBSERVATIONS = "instrument_id bigint, trade_date date, seq bigint, value double, bucket int"
 QUARANTINE = "seq bigint, instrument_id bigint, trade_date date, reason string, bucket int"
+#: Files that have arrived are folded in together up to this size: a batch
+#: rewrites the tables it touches, whether it brings one file or a thousand.
+BYTES_PER_BATCH = 8 << 30
 
 
-def quote_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def quote_stream(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Delivered quote files under ``source`` as a stream, oldest first."""
     return (spark.readStream.schema(QUOTES)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .option("recursiveFileLookup", True)
             .parquet(source))
 

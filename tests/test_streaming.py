@@ -95,3 +95,11 @@ def test_update_stopped_while_it_replaces_buckets_is_completed(spark, tmp_path,
     assert {(r.id, r.value) for r in store.read_keyed(spark, table, schema).collect()} == {(i, 2.0) for i in range(40)}
     store.upsert(spark, table, schema, rows(3.0).where("id < 3"), newest)
     assert store.read_keyed(spark, table, schema).agg(F.sum("value")).first()[0] == 3 * 3.0 + 37 * 2.0
+
+
+def test_files_that_wait_together_are_one_batch(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / d) for d in ("src", "closes", "ckpt"))
+    _rows(spark).repartition(5).write.parquet(src)
+    run = streams.day_close_stream(spark, src, table, ckpt)
+    run.awaitTermination()
+    assert len([p for p in run.recentProgress if p["numInputRows"]]) == 1
