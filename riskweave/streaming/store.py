@@ -81,7 +81,8 @@ def replace_buckets(df: DataFrame, path: str) -> None:
     """Rewrite exactly the buckets present in ``df``."""
     spark = df.sparkSession
     step = finish_update(spark, path) + 1
-    df.write.mode("overwrite").parquet(f"{path}_next")
+    # A bucket's rows are brought together first, or every task would write a file for every bucket.
+    df.hint("rebalance", "bucket").write.mode("overwrite").parquet(f"{path}_next")
     _log(spark, path, step, COMPLETE)
     _swap(spark, path, step)
 

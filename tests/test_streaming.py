@@ -103,3 +103,9 @@ def test_files_that_wait_together_are_one_batch(spark, tmp_path):
     run = streams.day_close_stream(spark, src, table, ckpt)
     run.awaitTermination()
     assert len([p for p in run.recentProgress if p["numInputRows"]]) == 1
+
+
+def test_bucket_is_written_as_one_file_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).select("id", store.bucket_of("id", 4).alias("bucket"))
+    store.replace_buckets(rows, f"{tmp_path}/table")
+    assert [len(list((tmp_path / "table" / f"bucket={k}").glob("*.parquet"))) for k in range(4)] == [1] * 4
