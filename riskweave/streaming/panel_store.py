@@ -47,12 +47,11 @@ class PanelStore:
 
     def apply(self, quotes: DataFrame) -> list[int]:
         """Fold a batch of raw quote rows into every table; returns touched buckets."""
+        row = F.struct("seq", F.col("adj_close").alias("value"))
         rows = quotes.where(is_finite("adj_close")).select(
-            "instrument_id", "trade_date", F.struct("seq", F.col("adj_close").alias("value")).alias("r"))
-        day = rows.groupBy("instrument_id", "trade_date").agg(
-            F.min("r").alias("first"), F.max("r").alias("last")
-        ).withColumn("bucket", store.bucket_of("instrument_id"))
-        buckets = store.upsert(self.spark, self.table("daily"), DAILY, day, _merge_daily)
+            "instrument_id", "trade_date", row.alias("first"), row.alias("last"),
+            store.bucket_of("instrument_id").alias("bucket"))
+        buckets = store.upsert(self.spark, self.table("daily"), DAILY, rows, _merge_daily)
         if buckets:
             self._refresh(buckets)
         return buckets

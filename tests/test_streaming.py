@@ -1,6 +1,8 @@
 """Streams and incremental runs reach the batch result, late rows and restarts included."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -109,3 +111,13 @@ def test_bucket_is_written_as_one_file_by_many_tasks(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 8).select("id", store.bucket_of("id", 4).alias("bucket"))
     store.replace_buckets(rows, f"{tmp_path}/table")
     assert [len(list((tmp_path / "table" / f"bucket={k}").glob("*.parquet"))) for k in range(4)] == [1] * 4
+
+
+def test_panel_update_takes_the_batch_as_it_comes(spark, tmp_path, monkeypatch):
+    """The batch is reduced once, together with the stored rows, not once more to find its buckets."""
+    seen, upsert = [], store.upsert
+    monkeypatch.setattr(store, "upsert", lambda s, path, schema, rows, merge: seen.append(rows) or upsert(s, path, schema, rows, merge))
+    PanelStore(spark, str(tmp_path), PARAMS).apply(_rows(spark))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        seen[0].explain()
+    assert "Exchange" not in plan.getvalue()
