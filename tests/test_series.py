@@ -1,8 +1,12 @@
+import contextlib
 import datetime as dt
+import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.series import fill_business_days, horizon_returns, trim_and_pad
+from riskweave.operators.series import fill_business_days, horizon_returns, sliding_windows, trim_and_pad
 
 D = dt.date
 
@@ -53,3 +57,16 @@ def test_horizon_returns(spark):
     panel = spark.createDataFrame(rows, "instrument_id string, date date, value double")
     got = horizon_returns(panel, 10).collect()
     assert sorted((r.instrument_id, r.ret) for r in got) == [("X", 9.0)] * 3
+
+
+@pytest.mark.parametrize("finish", [sliding_windows])
+def test_panel_jobs_sort_whole_series_no_more_than_twice(spark, finish):
+    """Each sort of a task holds all of its series in memory at the same time as the others."""
+    day = "date_add(DATE'2020-01-01', int(id)) AS trade_date"
+    obs = spark.range(30).repartition(3).selectExpr("id % 3 AS instrument_id", day, "id AS seq", "1D AS value")
+    panel = fill_business_days(obs, dt.date(2020, 1, 1), dt.date(2020, 3, 2), min_years=0.0)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        finish(panel).explain()
+    # What stands below the first aggregation works on one day at a time.
+    whole_series = plan.getvalue().split("Aggregate")[0]
+    assert len(re.findall(r"- Sort \[instrument_id", whole_series)) <= 2
