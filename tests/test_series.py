@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.series import fill_business_days, horizon_returns, sliding_windows, trim_and_pad
+from riskweave.operators.series import fill_business_days, head_tail, horizon_returns, sliding_windows, trim_and_pad
 
 D = dt.date
 
@@ -59,7 +59,7 @@ def test_horizon_returns(spark):
     assert sorted((r.instrument_id, r.ret) for r in got) == [("X", 9.0)] * 3
 
 
-@pytest.mark.parametrize("finish", [sliding_windows])
+@pytest.mark.parametrize("finish", [head_tail, sliding_windows])
 def test_panel_jobs_sort_whole_series_no_more_than_twice(spark, finish):
     """Each sort of a task holds all of its series in memory at the same time as the others."""
     day = "date_add(DATE'2020-01-01', int(id)) AS trade_date"
