@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.closes import close_rows, merge_day_closes
 from riskweave.plans.params import RunParams
-from riskweave.sources.tables import MarketData
+from riskweave.sources.tables import QUOTES, MarketData
 from riskweave.streaming import jobs as streams
 from riskweave.streaming import store
 from riskweave.streaming.incremental import run_update
@@ -99,10 +99,21 @@ def test_update_stopped_while_it_replaces_buckets_is_completed(spark, tmp_path,
     assert store.read_keyed(spark, table, schema).agg(F.sum("value")).first()[0] == 3 * 3.0 + 37 * 2.0
 
 
-def test_files_that_wait_together_are_one_batch(spark, tmp_path):
-    src, table, ckpt = (str(tmp_path / d) for d in ("src", "closes", "ckpt"))
-    _rows(spark).repartition(5).write.parquet(src)
-    run = streams.day_close_stream(spark, src, table, ckpt)
+def _made_up_quotes(spark):
+    """Invented rows of 40 quotes, every tenth without a price."""
+    known = {"instrument_id": "id % 4", "trade_date": "date_add(DATE'2020-01-01', int(id))", "seq": "id",
+             "adj_close": "if(id % 10 = 0, null, 1.0)", "received_at": "TIMESTAMP_NTZ'2020-03-01 00:00:00'"}
+    fields = spark.createDataFrame([], QUOTES).schema
+    return spark.range(40).selectExpr(*(f"CAST({known.get(f.name, 'null')} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+
+@pytest.mark.parametrize("start", [
+    lambda spark, src, out: streams.day_close_stream(spark, src, f"{out}/closes", f"{out}/ckpt"),
+    lambda spark, src, out: streams.quarantine_stream(spark, src, f"{out}/good", f"{out}/bad", f"{out}/ckpt"),
+], ids=["day_close", "quarantine"])
+def test_files_that_wait_together_are_one_batch(spark, tmp_path, start):
+    _made_up_quotes(spark).repartition(5).write.parquet(f"{tmp_path}/src")
+    run = start(spark, f"{tmp_path}/src", tmp_path)
     run.awaitTermination()
     assert len([p for p in run.recentProgress if p["numInputRows"]]) == 1
 
@@ -117,7 +128,7 @@ def test_panel_update_takes_the_batch_as_it_comes(spark, tmp_path, monkeypatch):
     """The batch is reduced once, together with the stored rows, not once more to find its buckets."""
     seen, upsert = [], store.upsert
     monkeypatch.setattr(store, "upsert", lambda s, path, schema, rows, merge: seen.append(rows) or upsert(s, path, schema, rows, merge))
-    PanelStore(spark, str(tmp_path), PARAMS).apply(_rows(spark))
+    PanelStore(spark, str(tmp_path), PARAMS).apply(_made_up_quotes(spark))
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         seen[0].explain()
     assert "Exchange" not in plan.getvalue()
