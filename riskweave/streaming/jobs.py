@@ -60,8 +60,8 @@ def quarantine_stream(spark: SparkSession, source: str, accepted: str, rejected:
     def fold(batch: DataFrame, batch_id: int) -> None:
         good = valid_quotes(batch).withColumn("bucket", store.bucket_of("instrument_id"))
         bad = quarantine_quotes(batch).withColumn("bucket", store.bucket_of("instrument_id"))
-        store.upsert(spark, accepted, OBSERVATIONS, good, lambda df: df.distinct())
-        store.upsert(spark, rejected, QUARANTINE, bad, lambda df: df.distinct())
+        store.insert(spark, accepted, OBSERVATIONS, good)
+        store.insert(spark, rejected, QUARANTINE, bad)
 
     return _start(quote_stream(spark, source), fold, checkpoint_dir, available_now)
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from riskweave.session import read_if_exists
 
 BUCKETS = 64
+#: Files after which ``insert`` rewrites a table, to one file a bucket, instead of adding more.
+MOST_FILES = 64 * BUCKETS
 #: States of a step, in the order that they are reached and sorted.
 COMPLETE, REPLACED = "complete", "replaced"
 STEPS = "step bigint, state string"
@@ -101,3 +103,20 @@ def upsert(spark: SparkSession, path: str, schema: str, rows: DataFrame,
     both = rows if current is None else current.unionByName(rows.select(*current.columns))
     replace_buckets(merge(both), path)
     return buckets
+
+
+def insert(spark: SparkSession, path: str, schema: str, rows: DataFrame) -> None:
+    """Add those of ``rows`` (with a ``bucket`` column) that the table at ``path`` lacks, each once.
+
+    Stored rows stay where they are, so a batch writes no more than it brings.
+    If an insert was stopped half-way, repeating it adds the rest.
+    """
+    current = read_keyed(spark, path, schema)
+    if current is not None and len(current.inputFiles()) > MOST_FILES:
+        upsert(spark, path, schema, rows, lambda df: df.distinct())
+        return
+    both = rows.withColumn("_stored", F.lit(False))
+    if current is not None:
+        both = both.unionByName(current.withColumn("_stored", F.lit(True)))
+    new = both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).where("not _stored").drop("_stored")
+    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)

@@ -99,6 +99,27 @@ def test_update_stopped_while_it_replaces_buckets_is_completed(spark, tmp_path,
     assert store.read_keyed(spark, table, schema).agg(F.sum("value")).first()[0] == 3 * 3.0 + 37 * 2.0
 
 
+def test_insert_adds_only_what_is_new(spark, tmp_path, monkeypatch):
+    """Stored files stay as they are; repeated rows, nulls and an insert that was stopped change nothing."""
+    table, schema = tmp_path / "rows", "id bigint, value double, bucket int"
+    rows = lambda end: spark.range(end).selectExpr("id", "if(id % 5 = 0, null, 1.0D) AS value").withColumn("bucket", store.bucket_of("id", 4))
+    files = lambda: {(p, p.stat().st_mtime_ns) for p in table.glob("*/*.parquet")}
+    stored = lambda: sorted(r.id for r in store.read_keyed(spark, str(table), schema).collect())
+    store.insert(spark, str(table), schema, rows(0))
+    assert stored() == []
+    store.insert(spark, str(table), schema, rows(40).union(rows(20)))
+    first = files()
+    next(iter(table.glob("bucket=1/*.parquet"))).unlink()  # as if the insert had been stopped before this file
+    store.insert(spark, str(table), schema, rows(60))
+    assert stored() == list(range(60)) and len(first - files()) == 1
+    full = files()
+    store.insert(spark, str(table), schema, rows(60))
+    assert files() == full
+    monkeypatch.setattr(store, "MOST_FILES", 4)
+    store.insert(spark, str(table), schema, rows(70))
+    assert stored() == list(range(70)) and len(files()) == 4
+
+
 def _made_up_quotes(spark):
     """Invented rows of 40 quotes, every tenth without a price."""
     known = {"instrument_id": "id % 4", "trade_date": "date_add(DATE'2020-01-01', int(id))", "seq": "id",
