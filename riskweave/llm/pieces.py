@@ -64,9 +64,11 @@ class PieceEncoder:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        split, rest = [], []
+        plain, split, rest = [], [], []
         for piece in new:
-            if found := WORD_AND_TAIL.fullmatch(piece):
+            if piece.isascii() and piece.isalpha():
+                plain.append(piece)
+            elif found := WORD_AND_TAIL.fullmatch(piece):
                 split.append((piece, *found.groups()))
             else:
                 rest.append(piece)
@@ -74,6 +76,8 @@ class PieceEncoder:
         for k in range(0, len(rest), 1000):
             self._learn_others(rest[k : k + 1000])
         model, spelling = self.tokenizer.model.tokenize, self.spelling
+        for word in plain:
+            known[word] = array("I", [t.id for t in model(word.translate(spelling))]).tobytes()
         for piece, word, tail in split:
             ids = known.get(word)
             if ids is None:
@@ -105,15 +109,15 @@ class PieceEncoder:
         yield from self._encode(held)
 
     def _encode(self, held: list[list[str]]) -> Iterator[bytes]:
-        if new := {p for pieces in held for p in pieces if p not in self.known}:
+        if new := set().union(*held).difference(self.known):
             self._learn(list(new))
         known = self.known
         for pieces in held:
             try:
-                yield b"".join([known[p] for p in pieces])
+                yield b"".join(map(known.__getitem__, pieces))
             except KeyError:  # forgotten when the cache was emptied
                 self._learn([p for p in set(pieces) if p not in known])
-                yield b"".join([known[p] for p in pieces])
+                yield b"".join(map(known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
