@@ -20,7 +20,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import add
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ from riskweave.llm.rows import texts
 #: How pieces spell a space.
 SPACE = "▁"
 STRETCH = rf"{SPACE}*(?:[^\W_¹²³]+|(?:[^\w{SPACE}\n]|[_¹²³])+)|{SPACE}+|\n"
+#: Up to so many characters, looking through all neighbours is faster than an agenda.
+SHORT = 24
 #: Stretches that a worker remembers, about 100 MB.
 REMEMBERED = 400_000
 #: Documents that a task encodes at a time.
@@ -72,8 +74,22 @@ class SymbolMerges:
         self.silent = {i for i in range(size) if model.is_control(i)}
         self.known: dict[str, bytes] = {}
 
-    def merge(self, stretch: str) -> list[int]:
-        """Ids of a text whose spaces are already spelled as in pieces."""
+    def _join_short(self, stretch: str) -> list[str]:
+        """The pieces of a short stretch: each time the first of the best pairs is joined."""
+        order, unknown, symbols = self.order.get, len(self.order), list(stretch)
+        ranks = list(map(order, map(add, stretch, stretch[1:]), repeat(unknown)))
+        while ranks and (best := min(ranks)) < unknown:
+            left = ranks.index(best)
+            del ranks[left]
+            pair = symbols[left] = symbols[left] + symbols.pop(left + 1)
+            if left < len(ranks):
+                ranks[left] = order(pair + symbols[left + 1], unknown)
+            if left:
+                ranks[left - 1] = order(symbols[left - 1] + pair, unknown)
+        return symbols
+
+    def _join_long(self, stretch: str) -> list[str]:
+        """The same for a stretch of any length, by an agenda."""
         order, symbols, end = self.order.get, list(stretch), len(stretch)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         # An entry holds the rank of a pair's score and the place of its left symbol.
@@ -96,11 +112,16 @@ class SymbolMerges:
                     heappush(agenda, rank * end + left)
             if (preceding := before[left]) >= 0 and (rank := order(symbols[preceding] + pair)) is not None:
                 heappush(agenda, rank * end + preceding)
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            own = self.ids.get(symbol)
-            ids += [self.bytes[b] for b in symbol.encode()] if own is None else [own]
-        return ids
+        return [symbol for symbol in symbols if symbol]
+
+    def merge(self, stretch: str) -> list[int]:
+        """Ids of a text whose spaces are already spelled as in pieces."""
+        symbols = self._join_short(stretch) if len(stretch) <= SHORT else self._join_long(stretch)
+        ids = list(map(self.ids.get, symbols))
+        if None not in ids:
+            return ids
+        spelled = ([self.bytes[b] for b in symbol.encode()] if i is None else [i] for i, symbol in zip(ids, symbols, strict=True))
+        return [i for some in spelled for i in some]
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text, without begin and end."""
@@ -110,17 +131,19 @@ class SymbolMerges:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        for stretch in stretches:
-            if stretch not in known:
-                known[stretch] = array("I", self.merge(stretch)).tobytes()
-        return b"".join([known[s] for s in stretches])
+        for stretch in set(stretches).difference(known):
+            known[stretch] = array("I", self.merge(stretch)).tobytes()
+        return b"".join(map(known.__getitem__, stretches))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
         first = next((i for i in ids if i not in self.silent), None)
         # Bytes on two sides of a control id don't make up one character.
-        parts = (part for silent, part in groupby(ids, self.silent.__contains__) if not silent)
-        text = "".join([b"".join([self.octets[i] for i in part]).decode("utf-8", "replace_each_byte") for part in parts])
+        if self.silent.isdisjoint(ids[1:-1]):
+            parts = [ids]
+        else:
+            parts = (part for silent, part in groupby(ids, self.silent.__contains__) if not silent)
+        text = "".join([b"".join(map(self.octets.__getitem__, part)).decode("utf-8", "replace_each_byte") for part in parts])
         return text[first in self.spaced :]
 
 

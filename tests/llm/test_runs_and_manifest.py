@@ -140,6 +140,13 @@ def test_merges_give_the_ids_of_the_library(model_path):
         assert own.decode(ids) == own.library.decode(ids)
 
 
+def test_short_stretches_are_joined_like_long_ones(model_path):
+    draw, own = random.Random(2), symbol_merges.SymbolMerges(model_path)
+    for _ in range(5000):
+        stretch = "▁" + "".join(draw.choices("aeinrst漢", k=draw.randint(0, symbol_merges.SHORT)))
+        assert own._join_short(stretch) == own._join_long(stretch)
+
+
 def test_sentence_piece_jobs(docs, model_path):
     library = SentencePieceProcessor(model_file=model_path)
     texts = ["Some text, twice.", "Some text, twice.", None, "", "\n", "word " * 30_000, "漢字" * 5000]
