@@ -3,6 +3,9 @@ import random
 import pytest
 
 from riskweave.operators.tails import BUCKETS, ranked_tail, tail_measures, value_at_risk, with_buckets
+from riskweave.plans import jobs
+
+from .conftest import data_dir
 
 
 def brute(values, alpha):
@@ -100,3 +103,12 @@ def test_halving_finds_the_bucket_of_every_value(spark):
         ranked = sorted((r.low, r.bucket) for r in lows if r.g == g)
         assert [b for _, b in ranked] == list(range(BUCKETS))
         assert all(abs(low - b * 5000 * g / BUCKETS) < 25 * g for low, b in ranked)
+
+
+def test_portfolio_tails_are_ranked_once(spark, monkeypatch):
+    """The report reads the finished measures twice, but not the scenario values behind them."""
+    written, write = {}, jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: write(written.setdefault(name, df), name))
+    assert jobs.risk_report_all_portfolios(spark, data_dir("sf0.001")).count()
+    read = written["portfolio_reports"].inputFiles()
+    assert read and not any("portfolio_scenario_pnl" in path for path in read)
