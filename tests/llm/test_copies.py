@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from riskweave.llm.components import components
+from riskweave.llm.components import components, overlapping_pairs
 from riskweave.llm.exact_copies import exact_copies, golomb_decode, golomb_encode
 from riskweave.llm.simhash import close_pairs, fingerprint, near_duplicates
 from riskweave.session import materialize
@@ -109,6 +109,20 @@ def test_components_of_chains_stars_and_rings(spark):
     assert len(found) == len(low) - 1
 
 
+def test_overlapping_pairs_lose_no_similar_sets_of_a_crowd(spark):
+    """All sets share a passage, so each of them has more than a hundred others beside it."""
+    draw = random.Random(8)
+    passage = range(60)
+    sets = [{*passage, *draw.sample(range(100, 10**6), 30)} for _ in range(120)]
+    sets += [{*list(s)[draw.randrange(1, 9):], draw.randrange(10**6, 10**7)} for s in sets[:60]]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    want = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if i % 50 != j % 50 and alike(a, b)}
+    rows = spark.createDataFrame([(i, i % 50, list(s)) for i, s in enumerate(sets)], "node long, part long, items array<long>")
+    found = [tuple(r) for r in overlapping_pairs(rows, 0.8).collect()]
+    assert len(want) >= 50 and want <= set(found)
+    assert len(found) == len(set(found)) < 2 * len(want)
+
+
 def test_empty_tables(docs):
     assert exact_copies(docs([])).count() == 0
     assert near_duplicates(docs([])).count() == 0
