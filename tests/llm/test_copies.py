@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from riskweave.llm.components import components, overlapping_pairs
+from riskweave.llm.components import bucket_pairs, components, overlapping_pairs, shared_buckets, torn_buckets
 from riskweave.llm.exact_copies import exact_copies, golomb_decode, golomb_encode
 from riskweave.llm.simhash import close_pairs, fingerprint, near_duplicates
 from riskweave.session import materialize
@@ -123,6 +123,18 @@ def test_overlapping_pairs_lose_no_similar_sets_of_a_crowd(spark):
     assert len(found) == len(set(found)) < 2 * len(want)
 
 
+def test_what_bucket_pairs_leave_out_is_found_in_torn_buckets(spark):
+    """Nodes 3 and 9 are alike, but five others stand between them in their bucket."""
+    items = {i: [*range(20), *range(100 * i, 100 * i + 20)] for i in range(1, 13)}
+    items[9] = [*items[3][:-1], 5000]
+    shared = shared_buckets(spark.createDataFrame([(7, i) for i in items], "bucket long, node long"))
+    sketches = spark.createDataFrame([(i, [i, 0, 0, 0]) for i in items], "node long, sketch array<int>")
+    assert (3, 9) not in {tuple(r) for r in bucket_pairs(shared, sketches, 4, 3).collect()}
+    torn = torn_buckets(shared, spark.createDataFrame([(1, 1), (2, 1)], "node long, component long"))
+    sets = torn.select("node", "part").join(spark.createDataFrame(list(items.items()), "node long, items array<long>"), "node")
+    assert [tuple(r) for r in overlapping_pairs(sets, 0.8).collect()] == [(3, 9)]
+
+
 def test_empty_tables(docs):
     assert exact_copies(docs([])).count() == 0
     assert near_duplicates(docs([])).count() == 0
