@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.dates import roll_to_monday
+from riskweave.operators.positions import daily_sums
 
 SNAPSHOT = ("portfolio_id", "as_of")
 
@@ -47,16 +48,18 @@ def stress_replay(latest: DataFrame, day_closes: DataFrame, windows: DataFrame)
     """
     group = [*SNAPSHOT, "stress_name"]
     held = latest.select(*SNAPSHOT, "instrument_id", F.coalesce("quantity", F.lit(0.0)).alias("quantity"))
-    daily = held.join(price_moves(day_closes, windows), "instrument_id").groupBy(*group, "day").agg(
-        F.sum(F.col("quantity") * F.col("move")).alias("move"), F.count_if("opens").alias("opened"))
+    moves = price_moves(day_closes, windows)
+    daily = daily_sums(moves.withColumnRenamed("day", "date"), held, [*SNAPSHOT], ["stress_name"], "move").select(
+        *group, F.col("date").alias("day"), F.col("pnl").alias("move"))
+    opened = held.join(moves.where("opens").select("instrument_id", "stress_name"), "instrument_id")
+    opened = opened.groupBy(*group).agg(F.count(F.lit(1)).alias("covered"))
     so_far = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.withColumn("pnl", F.sum("move").over(so_far)).join(windows.select("stress_name", "end_date"), "stress_name")
     counts = F.col("day") < F.col("end_date")
     found = running.groupBy(*group).agg(
-        F.sum("opened").alias("covered"),
         F.min(F.when(counts, F.col("day"))).alias("first_move"),
         F.max_by("pnl", F.when(counts, F.col("day"))).alias("last_pnl"),
-        F.min(F.when(counts, F.struct("pnl", "day"))).alias("worst"))
+        F.min(F.when(counts, F.struct("pnl", "day"))).alias("worst")).join(opened, group)
 
     # The report has a row for every snapshot and window, whatever was covered.
     sizes = held.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("holdings"))
